@@ -24,11 +24,15 @@ def require_columns(df: DataFrame, required: Iterable[str]) -> None:
         raise MissingColumns("missing required columns: " + ", ".join(missing))
 
 
-# Load rules: a NULL value passes its rule.
-LOAD_RULES: dict[str, Column] = {
-    "mes": F.col("mes").between(1, 12),
-    "tef": F.col("tef") >= 0,
-}
+RULE_NAMES = ("mes", "tef")
+
+
+def load_rules() -> dict[str, Column]:
+    """The load rules: month in 1-12 and non-negative operating days.
+
+    A NULL value passes its rule.
+    """
+    return {"mes": F.col("mes").between(1, 12), "tef": F.col("tef") >= 0}
 
 
 def _breaks(rule: Column) -> Column:
@@ -38,7 +42,7 @@ def _breaks(rule: Column) -> Column:
 def constraint_violations(df: DataFrame) -> DataFrame:
     """One row per (input row, broken rule), carrying the row's identity."""
     tags = F.filter(
-        F.array(*[F.when(_breaks(rule), F.lit(name)) for name, rule in LOAD_RULES.items()]),
+        F.array(*[F.when(_breaks(rule), F.lit(name)) for name, rule in load_rules().items()]),
         lambda x: x.isNotNull(),
     )
     return (
@@ -50,9 +54,9 @@ def constraint_violations(df: DataFrame) -> DataFrame:
 def violation_counts(df: DataFrame) -> dict[str, int]:
     """Rows breaking each load rule, in one pass."""
     row = df.agg(
-        *[F.count_if(_breaks(rule)).alias(name) for name, rule in LOAD_RULES.items()]
+        *[F.count_if(_breaks(rule)).alias(name) for name, rule in load_rules().items()]
     ).first()
-    return {name: int(row[name]) for name in LOAD_RULES}
+    return {name: int(row[name]) for name in RULE_NAMES}
 
 
 def check_constraints(df: DataFrame) -> None:
