@@ -162,8 +162,10 @@ def fit_features(
     names = list(keep_num)
     if encoding == "onehot":
         oh_cols = [f"{c}__oh" for c in keep_cat]
+        # The indexer reserves index n for unseen values; dropping the last
+        # slot makes that index the all-zero vector.
         encoder = OneHotEncoder(
-            inputCols=[_idx(c) for c in keep_cat], outputCols=oh_cols, handleInvalid="keep", dropLast=True
+            inputCols=[_idx(c) for c in keep_cat], outputCols=oh_cols, handleInvalid="error", dropLast=True
         ).fit(indexer.transform(filled))
         stages.append(encoder)
         cat_cols = oh_cols
