@@ -44,8 +44,8 @@ class RankRequest:
     hint: float
 
 
-def _group_stats(df, keys, value, hints):
-    aggs = [F.count(value).alias("_n"), F.min(value).alias("_min"), F.max(value).alias("_max")]
+def _group_stats(df, keys, value, hints, extra=()):
+    aggs = [F.count(value).alias("_n"), F.min(value).alias("_min"), F.max(value).alias("_max"), *extra]
     fracs = sorted({min(1.0, max(0.0, h + s * MARGIN)) for h in hints for s in (-1, 1)})
     if fracs:
         aggs.append(
@@ -60,12 +60,15 @@ def values_at_ranks(
     keys: Sequence[str],
     value: str,
     requests: Callable[[int], Sequence[RankRequest]],
+    extra: Sequence = (),
 ) -> dict[tuple, dict[str, float | None]]:
     """Exact values at requested ranks of ``value`` within each group.
 
     ``df`` holds the group ``keys`` and a numeric ``value``; NULL values are
     ignored.  ``requests(n)`` lists the ranks wanted from a group of ``n``
-    values.  Returns {group key tuple: {request name: value}}.
+    values.  ``extra`` aggregates (over the cast value ``_v``) ride along
+    in the first pass.  Returns {group key tuple: {request name: value,
+    "_n", "_min", "_max": count and range, alias of each extra: its value}}.
     """
     keys = list(keys)
     data = df.select(*keys, F.col(value).cast("double").alias("_v")).where(
@@ -73,14 +76,19 @@ def values_at_ranks(
     )
     probe = requests(1_000_000)
     hints = sorted({r.hint for r in probe})
-    rows, fracs = _group_stats(data, keys, "_v", hints)
+    rows, fracs = _group_stats(data, keys, "_v", hints, extra)
 
     answers: dict[tuple, dict[str, float | None]] = {}
     pending: list[tuple[tuple, RankRequest, float, float]] = []
     for row in rows:
         gkey = tuple(row[k] for k in keys)
         n, vmin, vmax = row["_n"], row["_min"], row["_max"]
-        answers[gkey] = {"_n": n}
+        answers[gkey] = {
+            "_n": n,
+            "_min": vmin,
+            "_max": vmax,
+            **{k: row[k] for k in row.asDict() if not k.startswith("_") and k not in keys},
+        }
         if n == 0:
             continue
         sketch = dict(zip(fracs, row["_q"])) if fracs and n > SMALL_GROUP else None
@@ -175,7 +183,7 @@ def _resolve(data, keys, pending, answers):
 
 
 def interpolated_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]
+    df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], extra: Sequence = ()
 ) -> dict[tuple, dict]:
     """Quantiles interpolated linearly at position q * (n - 1) of the sorted values.
 
@@ -193,11 +201,16 @@ def interpolated_quantiles(
                 out.append(RankRequest(f"hi{q}", hi, q))
         return out
 
-    raw = values_at_ranks(df, keys, value, requests)
+    raw = values_at_ranks(df, keys, value, requests, extra)
     result: dict[tuple, dict] = {}
     for gkey, vals in raw.items():
         n = vals.get("_n", 0)
-        per_q: dict = {"n": n}
+        per_q: dict = {
+            "n": n,
+            "min": vals.get("_min"),
+            "max": vals.get("_max"),
+            **{k: v for k, v in vals.items() if not k.startswith(("_", "lo", "hi"))},
+        }
         for q in probs:
             if n == 0:
                 per_q[q] = None

@@ -81,37 +81,32 @@ def numeric_summary(df: DataFrame, measures: Sequence[str] = MEASURES) -> DataFr
             F.array(*[F.struct(F.lit(m).alias("medida"), F.col(m).cast("double").alias("v")) for m in measures])
         ).alias("e")
     ).select("e.medida", "e.v")
-    moments = long.groupBy("medida").agg(
-        F.count("v").cast("long").alias("conteo"),
-        F.avg("v").alias("media"),
-        F.stddev_samp("v").alias("desvio"),
-        F.min("v").alias("minimo"),
-        F.max("v").alias("maximo"),
-    )
-    quant = interpolated_quantiles(long, ["medida"], "v", QUARTILES)
+    v = F.col("_v")
+    moments = [
+        F.avg(v).alias("media"),
+        F.stddev_samp(v).alias("desvio"),
+    ]
+    stats = interpolated_quantiles(long, ["medida"], "v", QUARTILES, extra=moments)
     spark = df.sparkSession
-    qdf = spark.createDataFrame(
-        [(m, *[quant.get((m,), {}).get(q) for q in QUARTILES]) for m in measures],
-        "medida string, p25 double, p50 double, p75 double",
-    )
-    order = spark.createDataFrame([(m, i) for i, m in enumerate(measures)], "medida string, _o int")
-    return (
-        order.join(moments, "medida", "left")
-        .join(qdf, "medida", "left")
-        .select(
-            "medida",
-            F.coalesce("conteo", F.lit(0)).cast("long").alias("conteo"),
-            "media",
-            "desvio",
-            "minimo",
-            "p25",
-            "p50",
-            "p75",
-            "maximo",
-            "_o",
+    rows = []
+    for m in measures:
+        st = stats.get((m,), {})
+        n = st.get("n", 0)
+        rows.append(
+            (
+                m,
+                int(n),
+                st.get("media"),
+                st.get("desvio"),
+                st.get("min") if n else None,
+                *[st.get(q) if n else None for q in QUARTILES],
+                st.get("max") if n else None,
+            )
         )
-        .orderBy("_o")
-        .drop("_o")
+    return spark.createDataFrame(
+        rows,
+        "medida string, conteo long, media double, desvio double, minimo double, "
+        "p25 double, p50 double, p75 double, maximo double",
     )
 
 
