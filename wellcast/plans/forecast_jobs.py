@@ -167,3 +167,16 @@ def train_forecast(spark: SparkSession, folder: str) -> DataFrame:
         fit=_fit_fn(spark, folder),
     )
     return result.metrics
+
+
+def shap_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean |SHAP| per encoded feature of the selected model, over 1,000 seeded test rows."""
+    from wellcast.operators import explain
+
+    labelled, _ = labelled_panel(spark, folder)
+    winner = _winner(spark, folder)
+    chosen = fitted(spark, folder, "dev", winner)
+    sample = splits.bounded_sample(_test(labelled), [SPEC.id_col, SPEC.date_col], k=1000, seed=42)
+    return explain.shap_importance(
+        spark, chosen.model, chosen.feature_names, sample, average=(winner == RANDOM_FOREST)
+    )
