@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wellcast.config import DEFAULT_SPEC, PanelSpec
 from wellcast.functions.columns import month_start
 from wellcast.operators.quality import require_columns
-from wellcast.session import checkpointed
+from wellcast.session import materialized
 
 
 class DuplicateKeys(ValueError):
@@ -91,10 +91,11 @@ def prepare_panel(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     Order of the rules: incomplete rows go first (a NULL target leaves a
     gap), repeated keys fail, lags join on the previous calendar month, and
     only then are negative targets and rows without a lag dropped, so a
-    negative value can still be a lag.  The panel is checkpointed to the
-    shared folder: every later use (splits, fits, calibration) reads the
-    materialised panel, and a lost executor does not send the job back to
-    the raw scan.
+    negative value can still be a lag.  The panel is written as a Parquet
+    table in the shared folder, sorted by month within each file: every
+    later use (splits, fits, calibration) reads it with month filters pushed
+    into the scan, and a lost executor does not send the job back to the
+    raw scan.
     """
     rows = complete_rows(df, spec)
     repeats = repeated_keys(rows, spec)
@@ -103,8 +104,10 @@ def prepare_panel(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
         shown = ", ".join(f"({r[0]!r}, {r[1]})" for r in examples)
         raise DuplicateKeys(f"an entity repeats a month; examples: {shown}")
     lagged = consecutive_lags(rows.where(F.col(spec.target) >= 0), spec, providers=rows)
-    panel = checkpointed(
-        lagged.where(F.col(spec.target_lag).isNotNull()).select(*_panel_columns(spec))
+    panel = materialized(
+        lagged.where(F.col(spec.target_lag).isNotNull()).select(*_panel_columns(spec)),
+        "panel",
+        (spec.date_col,),
     )
     if panel.isEmpty():
         raise EmptyPanel("no row has a consecutive previous month")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellcast.functions.columns import month_start
@@ -72,17 +72,21 @@ def duplicate_well_months(
 ) -> DataFrame:
     """Every complete record whose well and month occur more than once.
 
-    Complete means a valid month, an id and a target.  The count comes from a
-    window over (id, month), so the rows are shuffled once by their key.
+    Complete means a valid month, an id and a target.  Keys are counted with
+    a partial (map-side) aggregation, and only the repeated keys are joined
+    back to the rows: a key repeated a huge number of times costs one count
+    per task, and adaptive execution splits its side of the join.
     """
     keyed = df.withColumn("fecha", month_start("anio", "mes")).where(
         F.col("fecha").isNotNull() & F.col(id_col).isNotNull() & F.col(target).isNotNull()
     )
-    w = Window.partitionBy(id_col, "fecha")
-    return (
-        keyed.withColumn("veces", F.count(F.lit(1)).over(w))
+    repeated = (
+        keyed.groupBy(id_col, "fecha")
+        .agg(F.count(F.lit(1)).alias("veces"))
         .where(F.col("veces") > 1)
-        .select(id_col, "fecha", target, "rectificado", "fechaingreso", F.col("veces").cast("long"))
+    )
+    return keyed.join(repeated, [id_col, "fecha"], "inner").select(
+        id_col, "fecha", target, "rectificado", "fechaingreso", F.col("veces").cast("long")
     )
 
 

@@ -98,11 +98,29 @@ def label_splits(
     test_months: int = 3,
     spec: PanelSpec = DEFAULT_SPEC,
 ) -> tuple[DataFrame, dict[str, dt.date]]:
-    """The panel with a ``split`` column, and the three cutoffs."""
+    """The panel with a ``split`` column, and the three cutoffs.
+
+    The labelled panel is a union of four month-range slices, each with its
+    label as a literal.  A later filter on ``split`` removes the other
+    branches and leaves a month-range filter that reaches the Parquet scan,
+    so reading the test months does not read the whole panel.
+    """
     cutoffs = four_way_cutoffs(
         panel, validation_months, calibration_months, test_months, spec.date_col
     )
-    return panel.withColumn("split", split_label(spec.date_col, cutoffs)), cutoffs
+    d = F.col(spec.date_col)
+    a, b, c = (F.lit(cutoffs[k]) for k in ("corte_validacion", "corte_calibracion", "corte_test"))
+    slices = [
+        (TRAIN, d < a),
+        (VALIDATION, (d >= a) & (d < b)),
+        (CALIBRATION, (d >= b) & (d < c)),
+        (TEST, d >= c),
+    ]
+    labelled = None
+    for name, cond in slices:
+        part = panel.where(cond).withColumn("split", F.lit(name))
+        labelled = part if labelled is None else labelled.unionByName(part)
+    return labelled, cutoffs
 
 
 def temporal_split_labels(

@@ -1,7 +1,7 @@
 """Model jobs over the training extract: features, candidates, selection, bundle, training.
 
 Fitting a tree ensemble is the expensive step, so within one Spark
-application the labelled panel (checkpointed) and each fitted pipeline are
+application the labelled panel (a written table) and each fitted pipeline are
 kept per (data folder, rows, model) and reused by the jobs that need the
 same fit; the fits are seeded, so reuse gives the same result as a refit.
 """

@@ -34,11 +34,18 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/wellcast-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df):
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
-
-    A reliable checkpoint survives the loss of the executors that computed
-    it, unlike a cached or locally checkpointed copy.
+def materialized(df, purpose: str, sort_within: tuple[str, ...] = ()):
+    """Write ``df`` as a Parquet table in a new shared run folder and read it back.
+
+    The written table cuts the lineage and survives the loss of the
+    executors that computed it (unlike a cached or locally checkpointed
+    copy), and, unlike an RDD checkpoint, later filters and projections are
+    pushed into its scan.  Sorting within files by ``sort_within`` keeps
+    row-group statistics narrow, so range filters on those columns skip
+    most row groups.
     """
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_folder(spark, purpose)
+    out = df.sortWithinPartitions(*sort_within) if sort_within else df
+    out.write.parquet(path)
+    return spark.read.parquet(path)
