@@ -130,11 +130,15 @@ def _resolve(data, keys, pending, answers):
         [(*g, i, float(lo), float(hi)) for i, (g, _, lo, hi) in enumerate(pending)],
         schema,
     ).alias("b")
+    # Groups and brackets are few (a handful of rows): they join by group key
+    # as a broadcast; without keys every row meets every bracket of the one group.
+    if not keys:
+        data = data.withColumn("_g", F.lit(0))
+        brackets = brackets.withColumn("_g", F.lit(0)).alias("b")
+        keys = ["_g"]
     d = data.alias("d")
     cond = [F.col(f"d.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
-    joined = d.join(F.broadcast(brackets), cond, "inner") if cond else d.crossJoin(
-        F.broadcast(brackets)
-    )
+    joined = d.join(F.broadcast(brackets), cond, "inner")
     inside = (
         joined.where(F.col("_v") <= F.col("_hi"))
         .select(

@@ -161,24 +161,20 @@ def persistence_baseline(labelled: DataFrame, spec: PanelSpec = DEFAULT_SPEC) ->
 def mean_baseline(labelled: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Predict the train mean on validation and the development mean on test.
 
-    Both means come from one aggregate; the tiny result is broadcast to the
-    evaluated rows.
+    Both means come from one aggregate and enter the scoring as literals.
     """
     y = F.col(spec.target)
     means = labelled.agg(
         F.avg(F.when(F.col("split") == TRAIN, y)).alias("m_val"),
         F.avg(F.when(F.col("split").isin(*DEVELOPMENT), y)).alias("m_test"),
-    )
-    rows = (
-        labelled.where(F.col("split").isin(VALIDATION, TEST))
-        .crossJoin(F.broadcast(means))
-        .select(
-            "split",
-            y.alias("real"),
-            F.when(F.col("split") == VALIDATION, F.col("m_val"))
-            .otherwise(F.col("m_test"))
-            .alias("predicha"),
-        )
+    ).first()
+    rows = labelled.where(F.col("split").isin(VALIDATION, TEST)).select(
+        "split",
+        y.alias("real"),
+        F.when(F.col("split") == VALIDATION, F.lit(means["m_val"]))
+        .otherwise(F.lit(means["m_test"]))
+        .cast("double")
+        .alias("predicha"),
     )
     metrics = regression_metrics(rows, by=["split"])
     consts = rows.groupBy("split").agg(F.first("predicha").alias("prediccion"))

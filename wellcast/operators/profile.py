@@ -183,19 +183,23 @@ def well_history(df: DataFrame) -> DataFrame:
 def history_length_summary(df: DataFrame) -> DataFrame:
     """Number of producing wells and the distribution of their record counts."""
     hist = well_history(df).select(F.lit("registros").alias("g"), F.col("registros").cast("double").alias("v"))
-    moments = hist.agg(
-        F.count("v").cast("long").alias("pozos"),
-        F.avg("v").alias("media"),
-        F.stddev_samp("v").alias("desvio"),
-        F.min("v").alias("minimo"),
-        F.max("v").alias("maximo"),
-    )
-    quant = interpolated_quantiles(hist, ["g"], "v", QUARTILES).get(("registros",), {})
-    q = df.sparkSession.createDataFrame(
-        [tuple(quant.get(p) for p in QUARTILES)], "p25 double, p50 double, p75 double"
+    v = F.col("_v")
+    stats = interpolated_quantiles(
+        hist, ["g"], "v", QUARTILES, extra=[F.avg(v).alias("media"), F.stddev_samp(v).alias("desvio")]
+    ).get(("registros",), {"n": 0})
+    n = stats.get("n", 0)
+    row = (
+        int(n),
+        stats.get("media"),
+        stats.get("desvio"),
+        stats.get("min") if n else None,
+        *[stats.get(q) if n else None for q in QUARTILES],
+        stats.get("max") if n else None,
     )
-    return moments.crossJoin(q).select(
-        "pozos", "media", "desvio", "minimo", "p25", "p50", "p75", "maximo"
+    return df.sparkSession.createDataFrame(
+        [row],
+        "pozos long, media double, desvio double, minimo double, p25 double, p50 double, "
+        "p75 double, maximo double",
     )
 
 
