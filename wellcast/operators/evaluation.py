@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wellcast.config import DEFAULT_SPEC, MEAN, PERSISTENCE, RANDOM_FOREST, PanelSpec
 from wellcast.functions.columns import notebook_band, report_band, round_cents
 from wellcast.functions.metrics import finish_metrics, metric_partials, regression_metrics
-from wellcast.operators.splits import DEVELOPMENT, TEST, TRAIN, VALIDATION
+from wellcast.operators.splits import DEVELOPMENT, TEST, TRAIN, VALIDATION, rows_in
 
 
 class AuditFailed(AssertionError):
@@ -150,7 +150,7 @@ def assert_audit_passes(audit: DataFrame) -> None:
 
 def persistence_baseline(labelled: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Predict last month's value; metrics on validation and test."""
-    rows = labelled.where(F.col("split").isin(VALIDATION, TEST)).select(
+    rows = rows_in(labelled, VALIDATION, TEST).select(
         "split", F.col(spec.target).alias("real"), F.col(spec.target_lag).alias("predicha")
     )
     return regression_metrics(rows, by=["split"]).select(
@@ -168,7 +168,7 @@ def mean_baseline(labelled: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFr
         F.avg(F.when(F.col("split") == TRAIN, y)).alias("m_val"),
         F.avg(F.when(F.col("split").isin(*DEVELOPMENT), y)).alias("m_test"),
     ).first()
-    rows = labelled.where(F.col("split").isin(VALIDATION, TEST)).select(
+    rows = rows_in(labelled, VALIDATION, TEST).select(
         "split",
         y.alias("real"),
         F.when(F.col("split") == VALIDATION, F.lit(means["m_val"]))

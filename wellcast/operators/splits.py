@@ -91,6 +91,10 @@ def split_label(date_col: str, cutoffs: dict[str, dt.date]):
     )
 
 
+SPLIT_ORDER = (TRAIN, VALIDATION, CALIBRATION, TEST)
+CUTOFF_NAMES = ("corte_validacion", "corte_calibracion", "corte_test")
+
+
 def label_splits(
     panel: DataFrame,
     validation_months: int = 3,
@@ -100,29 +104,52 @@ def label_splits(
 ) -> tuple[DataFrame, dict[str, dt.date]]:
     """The panel with a ``split`` column, and the three cutoffs.
 
-    The labelled panel is a union of four month-range slices, each with its
-    label as a literal.  A later filter on ``split`` removes the other
-    branches and leaves a month-range filter that reaches the Parquet scan,
-    so reading the test months does not read the whole panel.
+    The cutoffs and the month column ride along as metadata of the
+    ``split`` column, so ``rows_in`` can turn a split filter into a month
+    range that reaches the Parquet scan.
     """
     cutoffs = four_way_cutoffs(
         panel, validation_months, calibration_months, test_months, spec.date_col
     )
-    d = F.col(spec.date_col)
-    a, b, c = (F.lit(cutoffs[k]) for k in ("corte_validacion", "corte_calibracion", "corte_test"))
-    slices = [
-        (TRAIN, d < a),
-        (VALIDATION, (d >= a) & (d < b)),
-        (CALIBRATION, (d >= b) & (d < c)),
-        (TEST, d >= c),
-    ]
-    labelled = None
-    for name, cond in slices:
-        part = panel.where(cond).withColumn("split", F.lit(name))
-        labelled = part if labelled is None else labelled.unionByName(part)
+    meta = {"cutoffs": {k: str(v) for k, v in cutoffs.items()}, "date_col": spec.date_col}
+    labelled = panel.withColumn("split", split_label(spec.date_col, cutoffs).alias("split", metadata=meta))
     return labelled, cutoffs
 
 
+def rows_in(labelled: DataFrame, *names: str) -> DataFrame:
+    """Rows of the named splits.
+
+    When the ``split`` column carries its cutoffs, the filter is stated as a
+    month range (contiguous splits give one range), which Spark pushes into
+    the scan; otherwise it filters on the label.
+    """
+    meta = labelled.schema["split"].metadata if "split" in labelled.columns else {}
+    label = F.col("split").isin(*names)
+    if "cutoffs" not in meta:
+        return labelled.where(label)
+    cut = [dt.date.fromisoformat(meta["cutoffs"][k]) for k in CUTOFF_NAMES]
+    bounds = [None, *cut, None]
+    idx = sorted(SPLIT_ORDER.index(n) for n in names)
+    d = F.col(meta["date_col"])
+    cond = None
+    for i in idx:
+        lo, hi = bounds[i], bounds[i + 1]
+        part = F.lit(True)
+        if lo is not None:
+            part = part & (d >= F.lit(lo))
+        if hi is not None:
+            part = part & (d < F.lit(hi))
+        cond = part if cond is None else cond | part
+    if idx == list(range(idx[0], idx[-1] + 1)):
+        lo, hi = bounds[idx[0]], bounds[idx[-1] + 1]
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (d >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (d < F.lit(hi))
+    return labelled.where(cond & label)
+
+
 def temporal_split_labels(
     panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC, **lengths: int
 ) -> DataFrame:
@@ -146,7 +173,7 @@ def split_summary(labelled: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFr
 
 def development(labelled: DataFrame) -> DataFrame:
     """Train plus validation rows (one filter, duplicates kept)."""
-    return labelled.where(F.col("split").isin(*DEVELOPMENT))
+    return rows_in(labelled, *DEVELOPMENT)
 
 
 def calendar_month_split(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -199,7 +226,7 @@ def known_vs_new_wells(labelled: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> D
         .distinct()
         .withColumn("_known", F.lit(True))
     )
-    test = labelled.where(F.col("split") == TEST)
+    test = rows_in(labelled, TEST)
     return test.join(known, spec.id_col, "left").withColumn(
         "estado_pozo", F.when(F.col("_known"), "conocido").otherwise("nuevo")
     ).drop("_known")

@@ -40,7 +40,7 @@ def labelled_panel(spark: SparkSession, folder: str) -> tuple[DataFrame, dict]:
 
 def _rows(labelled: DataFrame, which: str) -> DataFrame:
     if which == "train":
-        return labelled.where(F.col("split") == splits.TRAIN)
+        return splits.rows_in(labelled, splits.TRAIN)
     return splits.development(labelled)
 
 
@@ -54,7 +54,7 @@ def fitted(spark: SparkSession, folder: str, which: str, name: str) -> models.Fi
 
 
 def _test(labelled: DataFrame) -> DataFrame:
-    return labelled.where(F.col("split") == splits.TEST)
+    return splits.rows_in(labelled, splits.TEST)
 
 
 def impute_fit(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,7 +77,7 @@ def mean_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 def _dev_test(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     lab = labelled(spark, folder)
-    return splits.development(lab), lab.where(F.col("split") == splits.TEST)
+    return splits.development(lab), splits.rows_in(lab, splits.TEST)
 
 
 def numeric_psi(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +97,7 @@ def drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def calibrate_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Radii on the calibration months with the persistence model."""
-    cal = labelled(spark, folder).where(F.col("split") == splits.CALIBRATION)
+    cal = splits.rows_in(labelled(spark, folder), splits.CALIBRATION)
     return conformal.calibrate(
         cal, SPEC.target, SPEC.target_lag, SPEC.target_lag, SPEC.coverage, SPEC.min_group_rows
     )
