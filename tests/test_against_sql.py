@@ -53,6 +53,8 @@ CASES = [
     (holdout_jobs.conformal_radius, conformal.CONFORMAL_RADIUS_SQL, False),
     (holdout_jobs.interval_radius_lookup, conformal.INTERVAL_RADIUS_LOOKUP_SQL, False),
     (holdout_jobs.interval_coverage, conformal.INTERVAL_COVERAGE_SQL, False),
+    (holdout_jobs.interval_coverage_by_band, conformal.INTERVAL_COVERAGE_BY_BAND_SQL, True),
+    (panel_jobs.well_gaps, panel.WELL_GAPS_SQL, False),
     (scoring_jobs.validate_requests, scoring.VALIDATE_REQUESTS_SQL, False),
     (scoring_jobs.point_forecast, scoring.POINT_FORECAST_SQL, False),
     (scoring_jobs.conformal_bounds, scoring.CONFORMAL_BOUNDS_SQL, False),

@@ -167,6 +167,24 @@ def lag_availability(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame
     )
 
 
+def month_gaps(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per entity: observed months, first and last month, and months missing between them.
+
+    Counted over the complete rows the panel is built from; every missing
+    month costs the following row its previous-month features.
+    """
+    rows = complete_rows(df, spec)
+    per = rows.groupBy(spec.id_col).agg(
+        F.count_distinct(spec.date_col).alias("meses"),
+        F.min(spec.date_col).alias("primero"),
+        F.max(spec.date_col).alias("ultimo"),
+    )
+    span = F.months_between("ultimo", "primero").cast("long") + 1
+    return per.select(
+        spec.id_col, "meses", "primero", "ultimo", (span - F.col("meses")).alias("meses_faltantes")
+    )
+
+
 PANEL_SQL = """
 WITH k AS (
   SELECT *, CASE WHEN anio IS NOT NULL AND mes BETWEEN 1 AND 12 THEN make_date(anio, mes, 1) END AS fecha
@@ -197,3 +215,12 @@ FROM extracto_pozos WHERE idpozo IS NOT NULL AND anio IS NOT NULL AND mes IS NOT
 LAG_AVAILABILITY_SQL = f"""
 WITH p AS ({POSITIONAL_LAG_PANEL_SQL})
 SELECT COUNT(*) AS registros, COUNT(prod_pet_lag1) AS con_lag, COUNT(*) - COUNT(prod_pet_lag1) AS sin_lag FROM p"""
+
+WELL_GAPS_SQL = """
+WITH k AS (
+  SELECT idpozo, CASE WHEN anio IS NOT NULL AND mes BETWEEN 1 AND 12 THEN make_date(anio, mes, 1) END AS fecha,
+         prod_pet FROM extracto_pozos),
+c AS (SELECT * FROM k WHERE fecha IS NOT NULL AND idpozo IS NOT NULL AND prod_pet IS NOT NULL)
+SELECT idpozo, COUNT(DISTINCT fecha) AS meses, MIN(fecha) AS primero, MAX(fecha) AS ultimo,
+       CAST(date_diff('month', MIN(fecha), MAX(fecha)) + 1 - COUNT(DISTINCT fecha) AS BIGINT) AS meses_faltantes
+FROM c GROUP BY idpozo"""

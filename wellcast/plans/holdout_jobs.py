@@ -96,3 +96,7 @@ def interval_radius_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def interval_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return conformal.interval_coverage(winner(spark, folder), calibration_table(spark, folder))
+
+
+def interval_coverage_by_band(spark: SparkSession, folder: str) -> DataFrame:
+    return conformal.coverage_by_band(winner(spark, folder), calibration_table(spark, folder))

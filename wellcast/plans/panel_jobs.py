@@ -105,3 +105,7 @@ def calibrate_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 def dataset_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     return fingerprint(extract(spark, folder))
+
+
+def well_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return panel.month_gaps(extract(spark, folder), SPEC)
