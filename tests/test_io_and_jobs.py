@@ -80,6 +80,9 @@ def test_fingerprint_ignores_order_and_sees_changes(spark):
     assert empty_vs_null.huella != base.huella
     doubled = fingerprint(df.unionByName(df.limit(1))).first()
     assert doubled.huella != base.huella
+    shifted_a = spark.createDataFrame([("ab", "c"), (None, "")], "x string, y string")
+    shifted_b = spark.createDataFrame([("a", "bc"), ("", None)], "x string, y string")
+    assert fingerprint(shifted_a).first().huella != fingerprint(shifted_b).first().huella
 
 
 def test_positional_lag_matches_brute_force(spark):

@@ -80,3 +80,16 @@ def notebook_band(value: str | Column) -> Column:
 def is_finite(c: str | Column) -> Column:
     v = col(c)
     return v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+
+
+def row_hash(columns: list[str], seed: int = 0, murmur: bool = False) -> Column:
+    """A 64-bit (or 32-bit Murmur3) hash of whole rows over ``columns``.
+
+    Each value is hashed with its NULL flag, in column order, so NULL and an
+    empty string differ and values cannot shift between columns.  Different
+    seeds give independent hashes.
+    """
+    parts = [F.lit(seed)]
+    for c in columns:
+        parts += [F.col(f"`{c}`"), F.col(f"`{c}`").isNull()]
+    return F.hash(*parts) if murmur else F.xxhash64(*parts)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wellcast.functions.columns import row_hash
 from wellcast.functions.order_stats import interpolated_quantiles
 
 MEASURES = ("prod_pet", "prod_gas", "prod_agua", "iny_agua", "iny_gas", "iny_co2")
@@ -57,16 +58,17 @@ def null_counts(df: DataFrame) -> DataFrame:
 def duplicate_row_count(df: DataFrame) -> DataFrame:
     """Rows minus distinct rows over every column (NULL equals NULL).
 
-    Rows are grouped by digests (SHA-256 plus two 64/32-bit hashes) of a
-    canonical JSON form of all columns rather than by the columns themselves,
-    so the shuffle carries a short key instead of long free-text notes.  The
-    JSON form keeps NULL apart from an empty string.
+    Rows are grouped by a 160-bit digest (two independent 64-bit xxHash
+    values and a 32-bit Murmur3 hash of every column with its NULL flag)
+    rather than by the columns themselves, so the shuffle carries a short
+    key instead of long free-text notes; a collision is vanishingly
+    unlikely even for billions of rows.
     """
-    canon = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"})
+    cols = list(df.columns)
     keyed = df.select(
-        F.xxhash64(canon).alias("h1"),
-        F.hash(canon).alias("h2"),
-        F.sha2(canon, 256).alias("h3"),
+        row_hash(cols, 1).alias("h1"),
+        row_hash(cols, 2).alias("h2"),
+        row_hash(cols, 3, murmur=True).alias("h3"),
     )
     per_row = keyed.groupBy("h1", "h2", "h3").agg(F.count(F.lit(1)).alias("c"))
     return per_row.agg(

@@ -1,12 +1,12 @@
 """Order-independent fingerprint of a table's multiset of rows.
 
-Each row is written in a canonical JSON form (NULL kept apart from an empty
-string) and hashed with SHA-256.  The digest is split into four 64-bit
-words, and each word is summed over all rows as an exact decimal: addition
-does not depend on row order, file split or partitioning, and any changed
-value, row or row count changes the sums.  The final fingerprint is the
-SHA-256 of the row count and the four sums.  The whole table is reduced by
-one aggregation with map-side partial sums.
+Each row gets four independent 64-bit hashes of all its columns (each value
+with its NULL flag, in column order).  Each hash is summed over all rows as
+an exact decimal: addition does not depend on row order, file split or
+partitioning, and a changed value, row or row count changes the sums except
+with negligible chance.  The fingerprint is the SHA-256 of the row count and
+the four sums.  The table is reduced by one aggregation with map-side
+partial sums.
 """
 
 from __future__ import annotations
@@ -14,30 +14,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellcast.functions.columns import row_hash
 
-def row_digest(df: DataFrame):
-    canon = F.to_json(
-        F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"}
-    )
-    return F.sha2(canon, 256)
+WORDS = 4
 
 
 def fingerprint(df: DataFrame) -> DataFrame:
     """One row: registros and huella (64 lower-case hex characters)."""
-    digest = row_digest(df)
-    words = [
-        F.conv(F.substring(digest, 1 + 16 * i, 16), 16, 10).cast("decimal(20,0)")
-        for i in range(4)
-    ]
-    sums = df.select(*[w.alias(f"w{i}") for i, w in enumerate(words)]).agg(
+    cols = list(df.columns)
+    words = [row_hash(cols, seed).cast("decimal(20,0)").alias(f"w{seed}") for seed in range(WORDS)]
+    sums = df.select(*words).agg(
         F.count(F.lit(1)).alias("registros"),
-        *[F.coalesce(F.sum(f"w{i}"), F.lit(0).cast("decimal(38,0)")).alias(f"s{i}") for i in range(4)],
+        *[F.coalesce(F.sum(f"w{i}"), F.lit(0).cast("decimal(38,0)")).alias(f"s{i}") for i in range(WORDS)],
     )
     return sums.select(
         "registros",
         F.sha2(
             F.concat_ws(
-                "|", F.col("registros").cast("string"), *[F.col(f"s{i}").cast("string") for i in range(4)]
+                "|", F.col("registros").cast("string"), *[F.col(f"s{i}").cast("string") for i in range(WORDS)]
             ),
             256,
         ).alias("huella"),
