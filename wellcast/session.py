@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,14 +17,17 @@ def shared_folder(spark: SparkSession) -> str:
 
     Every executor must be able to read it, so jobs write intermediate tables,
     stream checkpoints and bundles below it when the caller gives no path.
+    When the setting is unset, a local-mode session (one machine) gets a
+    fresh local folder; a cluster session must name one.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise MissingSharedFolder(
-            "set spark.checkpoint.dir to a folder that all executors share"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise MissingSharedFolder(
+                "set spark.checkpoint.dir to a folder that all executors share"
+            )
+        folder = tempfile.mkdtemp(prefix="wellcast-shared-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
