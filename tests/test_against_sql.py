@@ -2,7 +2,8 @@
 
 import pytest
 
-from wellcast.operators import conformal, drift, panel, profile, quality, reports, scoring, splits
+from wellcast.operators import conformal, drift, evaluation, features, panel, profile, quality, reports, scoring, splits
+from wellcast.plans import forecast_jobs
 from wellcast.operators.panel import DuplicateKeys
 from wellcast.plans import holdout_jobs, panel_jobs, report_jobs, scoring_jobs
 
@@ -53,6 +54,17 @@ CASES = [
     (holdout_jobs.conformal_radius, conformal.CONFORMAL_RADIUS_SQL, False),
     (holdout_jobs.interval_radius_lookup, conformal.INTERVAL_RADIUS_LOOKUP_SQL, False),
     (holdout_jobs.interval_coverage, conformal.INTERVAL_COVERAGE_SQL, False),
+    (holdout_jobs.regression_metrics, evaluation.REGRESSION_METRICS_SQL, False),
+    (holdout_jobs.metrics_by_model, evaluation.METRICS_BY_MODEL_SQL, False),
+    (holdout_jobs.metrics_by_province, evaluation.METRICS_BY_PROVINCE_SQL, False),
+    (holdout_jobs.metrics_by_basin, evaluation.METRICS_BY_BASIN_SQL, False),
+    (holdout_jobs.metrics_by_band, evaluation.METRICS_BY_BAND_SQL, False),
+    (holdout_jobs.metrics_new_vs_known, evaluation.METRICS_NEW_VS_KNOWN_SQL, False),
+    (holdout_jobs.metrics_by_month, evaluation.METRICS_BY_MONTH_SQL, True),
+    (holdout_jobs.error_by_band, evaluation.ERROR_BY_BAND_SQL, False),
+    (holdout_jobs.monthly_actual_vs_predicted, evaluation.MONTHLY_ACTUAL_VS_PREDICTED_SQL, True),
+    (holdout_jobs.holdout_evaluation_table, evaluation.HOLDOUT_EVALUATION_TABLE_SQL, False),
+    (holdout_jobs.audit_published_metrics, evaluation.AUDIT_PUBLISHED_METRICS_SQL, False),
     (holdout_jobs.interval_coverage_by_band, conformal.INTERVAL_COVERAGE_BY_BAND_SQL, True),
     (panel_jobs.well_gaps, panel.WELL_GAPS_SQL, False),
     (scoring_jobs.validate_requests, scoring.VALIDATE_REQUESTS_SQL, False),
@@ -73,6 +85,11 @@ PANEL_CASES = [
     (panel_jobs.known_vs_new_wells, splits.KNOWN_VS_NEW_WELLS_SQL),
     (panel_jobs.numeric_psi, drift.NUMERIC_PSI_SQL),
     (panel_jobs.categorical_tvd, drift.CATEGORICAL_TVD_SQL),
+    (panel_jobs.calibrate_intervals, conformal.CALIBRATE_INTERVALS_SQL),
+    (panel_jobs.persistence_baseline, evaluation.PERSISTENCE_BASELINE_SQL),
+    (panel_jobs.mean_baseline, evaluation.MEAN_BASELINE_SQL),
+    (forecast_jobs.impute_fit, features.IMPUTE_FIT_SQL),
+    (forecast_jobs.category_index, features.CATEGORY_INDEX_SQL),
 ]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wellcast.config import DEFAULT_SPEC, MEAN, PERSISTENCE, RANDOM_FOREST, PanelSpec
 from wellcast.functions.columns import notebook_band, report_band, round_cents
 from wellcast.functions.metrics import finish_metrics, metric_partials, regression_metrics
-from wellcast.operators.splits import DEVELOPMENT, TEST, TRAIN, VALIDATION, rows_in
+from wellcast.operators.splits import LABELLED_PANEL_SQL, DEVELOPMENT, TEST, TRAIN, VALIDATION, rows_in
 
 
 class AuditFailed(AssertionError):
@@ -181,3 +181,106 @@ def mean_baseline(labelled: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFr
     return metrics.join(consts, "split").select(
         F.lit(MEAN).alias("modelo"), "split", "prediccion", "registros", "mae", "rmse", "r2"
     )
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+
+
+def _metrics_sql(source: str, keys: str = "", rounded: bool = False, actual: str = "real",
+                 predicted: str = "predicha") -> str:
+    """Regression metrics per ``keys`` over ``source`` (R² rules as in the operator)."""
+    e = f"({actual} - {predicted})"
+    r2 = (
+        f"CASE WHEN COUNT(*) < 2 THEN NULL "
+        f"WHEN MIN({actual}) = MAX({actual}) THEN CASE WHEN MAX(abs({e})) = 0 THEN 1.0 ELSE 0.0 END "
+        f"ELSE 1 - SUM({e} * {e}) / (VAR_POP({actual}) * COUNT(*)) END"
+    )
+    mae, rmse = f"AVG(abs({e}))", f"sqrt(AVG({e} * {e}))"
+    if rounded:
+        mae, rmse, r2 = (f"floor(({x}) * 100 + 0.5) / 100" for x in (mae, rmse, r2))
+    select = f"{keys}, " if keys else ""
+    group = f" GROUP BY {keys}" if keys else ""
+    return (
+        f"SELECT {select}COUNT(*) AS registros, {mae} AS mae, {rmse} AS rmse, {r2} AS r2 "
+        f"FROM {source}{group}"
+    )
+
+
+_WINNER = "(SELECT * FROM predicciones_holdout WHERE modelo = 'random_forest')"
+_BAND = (
+    "CASE WHEN real <= 10 THEN '0–10' WHEN real <= 100 THEN '10–100' "
+    "WHEN real <= 500 THEN '100–500' ELSE '>500' END"
+)
+
+REGRESSION_METRICS_SQL = _metrics_sql(_WINNER)
+METRICS_BY_MODEL_SQL = _metrics_sql("predicciones_holdout", "modelo")
+METRICS_BY_PROVINCE_SQL = _metrics_sql(_WINNER, "provincia")
+METRICS_BY_BASIN_SQL = _metrics_sql(_WINNER, "cuenca")
+METRICS_NEW_VS_KNOWN_SQL = _metrics_sql(_WINNER, "estado_pozo")
+METRICS_BY_BAND_SQL = _metrics_sql(
+    f"(SELECT *, CASE WHEN real IS NOT NULL THEN {_BAND} END AS rango_produccion FROM {_WINNER})",
+    "rango_produccion",
+)
+METRICS_BY_MONTH_SQL = (
+    _metrics_sql(f"(SELECT *, CAST(month(fecha) AS INTEGER) AS mes FROM {_WINNER})", "mes", rounded=True)
+    + " ORDER BY mes"
+)
+ERROR_BY_BAND_SQL = f"""
+SELECT rango, COUNT(*) AS registros,
+       floor(AVG(real) * 100 + 0.5) / 100 AS real_promedio,
+       floor(AVG(predicha) * 100 + 0.5) / 100 AS predicha_promedio,
+       floor(AVG(abs(real - predicha)) * 100 + 0.5) / 100 AS mae
+FROM (SELECT *, CASE WHEN real < 0 THEN NULL WHEN real <= 100 THEN '0-100' WHEN real <= 500 THEN '100-500'
+                     WHEN real <= 1000 THEN '500-1000' WHEN real <= 5000 THEN '1000-5000' ELSE '>5000' END AS rango
+      FROM {_WINNER})
+WHERE rango IS NOT NULL GROUP BY rango"""
+MONTHLY_ACTUAL_VS_PREDICTED_SQL = f"""
+SELECT fecha, SUM(real) AS real_total, SUM(predicha) AS predicha_total FROM {_WINNER}
+GROUP BY fecha ORDER BY fecha"""
+HOLDOUT_EVALUATION_TABLE_SQL = f"""
+SELECT fecha, idpozo, provincia, cuenca, real, predicha, estado_pozo,
+       CASE WHEN real IS NOT NULL THEN {_BAND} END AS rango_produccion
+FROM {_WINNER}"""
+
+_OBSERVED_SQL = (
+    "SELECT modelo, mes, registros, "
+    "floor(mae * 100 + 0.5) / 100 AS mae, floor(rmse * 100 + 0.5) / 100 AS rmse, "
+    "floor(r2 * 100 + 0.5) / 100 AS r2 FROM ("
+    + _metrics_sql("(SELECT *, CAST(month(fecha) AS INTEGER) AS mes FROM predicciones_holdout)", "modelo, mes")
+    + " UNION ALL "
+    + "SELECT modelo, CAST(NULL AS INTEGER) AS mes, registros, mae, rmse, r2 FROM ("
+    + _metrics_sql("predicciones_holdout", "modelo")
+    + "))"
+)
+AUDIT_PUBLISHED_METRICS_SQL = f"""
+WITH o AS ({_OBSERVED_SQL}),
+p AS (SELECT modelo, CAST(mes AS INTEGER) AS mes, CAST(registros AS BIGINT) AS registros, mae, rmse, r2
+      FROM metricas_publicadas)
+SELECT coalesce(o.modelo, p.modelo) AS modelo, CASE WHEN o.modelo IS NOT NULL THEN o.mes ELSE p.mes END AS mes,
+       p.registros AS pub_registros, o.registros AS obs_registros, p.mae AS pub_mae, o.mae AS obs_mae,
+       p.rmse AS pub_rmse, o.rmse AS obs_rmse, p.r2 AS pub_r2, o.r2 AS obs_r2,
+       (o.modelo IS NOT NULL AND p.modelo IS NOT NULL
+        AND coalesce(p.registros = o.registros, false)
+        AND coalesce(floor(p.mae * 100 + 0.5) / 100 = o.mae, false)
+        AND coalesce(floor(p.rmse * 100 + 0.5) / 100 = o.rmse, false)
+        AND coalesce(floor(p.r2 * 100 + 0.5) / 100 = o.r2, false)) AS coincide
+FROM o FULL OUTER JOIN p ON o.modelo = p.modelo AND o.mes IS NOT DISTINCT FROM p.mes"""
+
+PERSISTENCE_BASELINE_SQL = (
+    "SELECT 'persistencia' AS modelo, split, registros, mae, rmse, r2 FROM ("
+    + _metrics_sql(
+        f"(SELECT split, prod_pet AS real, prod_pet_lag1 AS predicha FROM ({LABELLED_PANEL_SQL}) "
+        "WHERE split IN ('validation', 'test'))",
+        "split",
+    )
+    + ")"
+)
+MEAN_BASELINE_SQL = f"""
+WITH l AS ({LABELLED_PANEL_SQL}),
+m AS (SELECT AVG(prod_pet) FILTER (WHERE split = 'train') AS mv,
+             AVG(prod_pet) FILTER (WHERE split IN ('train', 'validation')) AS mt FROM l),
+r AS (SELECT split, prod_pet AS real, CASE WHEN split = 'validation' THEN mv ELSE mt END AS predicha
+      FROM l, m WHERE split IN ('validation', 'test'))
+SELECT 'media' AS modelo, split, MAX(predicha) AS prediccion, registros, mae, rmse, r2
+FROM (SELECT * FROM r) r2s JOIN ({_metrics_sql("r", "split")}) USING (split)
+GROUP BY split, registros, mae, rmse, r2"""

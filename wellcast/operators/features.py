@@ -204,3 +204,50 @@ def assemble_features(
 
     fitted = fit_features(train, encoding, spec)
     return PipelineModel(stages=fitted.stages).transform(rows)
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+
+
+def _impute_sql(spec: PanelSpec = DEFAULT_SPEC) -> str:
+    from wellcast.operators.splits import LABELLED_PANEL_SQL
+
+    parts = []
+    for i, c in enumerate(spec.numeric_features):
+        parts.append(
+            f"SELECT {i} AS o, '{c}' AS feature, 'numeric' AS tipo, "
+            f"CAST(quantile_cont({c}, 0.5) AS VARCHAR) AS relleno FROM t"
+        )
+    for j, c in enumerate(spec.categorical, start=len(spec.numeric_features)):
+        parts.append(
+            f"SELECT {j} AS o, '{c}' AS feature, 'categorical' AS tipo, "
+            f"(SELECT v FROM (SELECT {c} AS v, COUNT(*) AS n FROM t WHERE {c} IS NOT NULL GROUP BY {c}) "
+            f"ORDER BY n DESC, v LIMIT 1) AS relleno"
+        )
+    return (
+        f"WITH t AS (SELECT * FROM ({LABELLED_PANEL_SQL}) WHERE split = 'train') "
+        "SELECT feature, tipo, relleno FROM (" + " UNION ALL ".join(parts) + ") ORDER BY o"
+    )
+
+
+def _category_index_sql(spec: PanelSpec = DEFAULT_SPEC) -> str:
+    from wellcast.operators.splits import LABELLED_PANEL_SQL
+
+    parts = []
+    for c in spec.categorical:
+        mode = (
+            f"(SELECT v FROM (SELECT {c} AS v, COUNT(*) AS n FROM t WHERE {c} IS NOT NULL GROUP BY {c}) "
+            f"ORDER BY n DESC, v LIMIT 1)"
+        )
+        parts.append(
+            f"SELECT '{c}' AS feature, categoria, CAST(row_number() OVER (ORDER BY categoria) - 1 AS INTEGER) "
+            f"AS indice FROM (SELECT DISTINCT coalesce({c}, {mode}) AS categoria FROM t)"
+        )
+    return (
+        f"WITH t AS (SELECT * FROM ({LABELLED_PANEL_SQL}) WHERE split = 'train') "
+        + " UNION ALL ".join(f"SELECT * FROM ({p})" for p in parts)
+    )
+
+
+IMPUTE_FIT_SQL = _impute_sql()
+CATEGORY_INDEX_SQL = _category_index_sql()
