@@ -318,3 +318,12 @@ def test_random_split_is_stable(spark):
     assert all(a[k] == v for k, v in b.items())
     share = sum(v == "train" for v in a.values()) / len(a)
     assert abs(share - 0.8) <= 4 * math.sqrt(0.16 / len(a))
+
+
+def test_bounded_sample_equals_full_ordering(spark):
+    df = spark.range(50000).withColumn("k", F.col("id").cast("string")).repartition(6)
+    got = sorted(r.k for r in splits.bounded_sample(df, ["k"], 300, 42).collect())
+    brute = df.withColumn("_u", splits.unit_hash(42, "k")).orderBy("_u", "k").limit(300)
+    assert got == sorted(r.k for r in brute.collect())
+    small = spark.range(10).withColumn("k", F.col("id").cast("string"))
+    assert splits.bounded_sample(small, ["k"], 300, 42).count() == 10

@@ -8,6 +8,7 @@ comparisons that Spark evaluates in the scan.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -235,13 +236,23 @@ def known_vs_new_wells(labelled: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> D
 def bounded_sample(
     df: DataFrame, key_cols: Sequence[str], k: int = 5000, seed: int = 42
 ) -> DataFrame:
-    """min(k, n) rows chosen by a seeded hash of the key: a distributed top-k.
+    """min(k, n) rows chosen by a seeded hash of the key, independent of partitioning.
 
-    Each task keeps its own k smallest hashes, so no more than k rows per
-    task move, and the choice does not depend on partitioning.
+    The chosen rows are those with the k smallest hashes.  A threshold on the
+    hash, sized from the row count to keep about k rows plus a wide margin,
+    filters first, so each task passes on only a few rows to the final top-k;
+    if the threshold ever keeps fewer than k rows, the whole input is ranked.
     """
-    order = [unit_hash(seed, *key_cols), *[F.col(c) for c in key_cols]]
-    return df.orderBy(*order).limit(k)
+    u = unit_hash(seed, *key_cols)
+    order = [F.col("_u"), *[F.col(c) for c in key_cols]]
+    hashed = df.withColumn("_u", u)
+    n = df.count()
+    if n > 4 * k:
+        share = min(1.0, (k + 8 * math.sqrt(k) + 100) / n)
+        kept = hashed.where(F.col("_u") < F.lit(share))
+        if kept.count() >= k:
+            hashed = kept
+    return hashed.orderBy(*order).limit(k).drop("_u")
 
 
 def sample_with_maximum(
