@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wellcast.functions.columns import row_hash
 from wellcast.functions.order_stats import interpolated_quantiles

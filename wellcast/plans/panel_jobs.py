@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wellcast.config import DEFAULT_SPEC
 from wellcast.operators import conformal, drift, evaluation, panel, splits
