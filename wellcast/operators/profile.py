@@ -28,7 +28,7 @@ def column_profile(df: DataFrame) -> DataFrame:
         F.struct(
             F.lit(c).alias("columna"),
             F.lit(i + 1).alias("posicion"),
-            F.lit(df.schema[c].dataType.typeName()).alias("tipo"),
+            F.lit(df.schema[c].dataType.simpleString()).alias("tipo"),
             F.col(f"c{i}").cast("long").alias("no_nulos"),
         )
         for i, c in enumerate(df.columns)
@@ -241,7 +241,7 @@ def _numeric_summary_sql(measures: Sequence[str]) -> str:
 def _production_columns():
     from wellcast.sources.tables import PRODUCTION_COLUMNS
 
-    return [(c, t.typeName()) for c, t in PRODUCTION_COLUMNS]
+    return [(c, t.simpleString()) for c, t in PRODUCTION_COLUMNS]
 
 
 COLUMN_PROFILE_SQL = _column_profile_sql(_production_columns())
