@@ -12,7 +12,7 @@ from wellcast.operators.quality import MissingColumns, RuleViolation
 from wellcast.plans import bundle as bundles
 from wellcast.plans import training
 from wellcast.sources.fingerprint import fingerprint
-from wellcast.sources.load import bind_columns, load_export, read_export_csv
+from wellcast.sources.load import bind_columns, load_export, read_export_csv, read_production
 from wellcast.sources.tables import PRODUCTION_COLUMNS, PRODUCTION_SCHEMA
 from wellcast.streaming.scoring_stream import read_results, run_available
 
@@ -65,7 +65,7 @@ def test_load_refuses_rule_breaking_rows_and_keeps_the_table(spark):
     bad.write.option("header", True).option("escape", '"').csv(f"{folder}/bad")
     with pytest.raises(RuleViolation, match="mes: 1 rows, tef: 1 rows"):
         load_export(spark, f"{folder}/bad", f"{folder}/table")
-    assert spark.read.parquet(f"{folder}/table").count() == 2
+    assert read_production(spark, f"{folder}/table").count() == 2
 
 
 def test_fingerprint_ignores_order_and_sees_changes(spark):
