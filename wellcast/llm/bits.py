@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from wellcast.llm.words import mix
 
-#: Bits of an id table: 1 MB, however many ids it holds.
-ID_BITS = 1 << 23
+#: Bits of an id table: 8 MB, however many ids it holds.
+ID_BITS = 1 << 26
 
 
 def long_table(values: np.ndarray) -> Column:

@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellcast.llm import words as w
+from wellcast.llm.bits import split_by_ids
+from wellcast.session import materialized
 
 
 def _spots(doc_ids: np.ndarray, starts: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,6 +138,8 @@ def _window_rows(window: int, block: int, buckets: int):
 
 
 def _repeated_windows(buckets: int):
+    """Places of the windows that several texts or places asked for, packed by document bucket."""
+
     def rows(table: pa.Table) -> pa.Table:
         keys = w.unpack(table["keys"], np.uint64)
         ids, places = w.unpack(table["ids"], np.int64), w.unpack(table["places"], np.int32)
@@ -146,37 +150,47 @@ def _repeated_windows(buckets: int):
             twice[order[1:][same]] = True
             twice[order[:-1][same]] = True
             ids, places = ids[twice], places[twice]
+        return pa.Table.from_batches(
+            [w.bucket_rows((ids % buckets).astype(np.int32), {"ids": ids, "places": places})]
+        )
+
+    return rows
+
+
+def _merged_spans(window: int):
+    """Adjoining windows of each document as spans: begin, end, begin, end and so on."""
+
+    def rows(table: pa.Table) -> pa.Table:
+        ids, places = w.unpack(table["ids"], np.int64), w.unpack(table["places"], np.int32)
         order = np.lexsort((places, ids))
         ids, places = ids[order], places[order]
-        edges = np.flatnonzero(np.diff(ids, prepend=~ids[:1], append=~ids[-1:]))
-        offsets = pa.array(edges if len(ids) else [0], pa.int32())
+        new_doc = np.diff(ids, prepend=~ids[0]) != 0
+        begins = np.flatnonzero(new_doc | (np.diff(places, prepend=places[0]) > window))
+        ends = np.append(begins[1:], len(ids)) - 1
+        spans = np.stack([places[begins], places[ends] + window], 1).ravel()
+        first = np.searchsorted(begins, np.flatnonzero(new_doc))
+        offsets = pa.array(np.append(first, len(begins)) * 2, pa.int32())
         return pa.table(
-            {
-                "doc_id": pa.array(ids[edges[:-1]], pa.int64()),
-                "places": pa.ListArray.from_arrays(offsets, pa.array(places, pa.int32())),
-            }
+            {"doc_id": ids[new_doc], "spans": pa.ListArray.from_arrays(offsets, pa.array(spans, pa.int32()))}
         )
 
     return rows
 
 
-def _cut(window: int, keep_layout: bool, carry: Sequence[str]):
+def _cut(keep_layout: bool, carry: Sequence[str]):
     """Drop the covered words of each text and join the others with one space."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in w.slices(batches):
             words, starts = w.split_words(part.column("text"))
-            places = part.column("places")
-            flat = pc.list_flatten(pc.list_flatten(places)).to_numpy(zero_copy_only=False)
-            per_doc = pc.fill_null(
-                pc.list_value_length(places), 0
-            ).to_numpy(zero_copy_only=False)
-            inner = pc.list_value_length(pc.list_flatten(places)).to_numpy(zero_copy_only=False)
-            owner = np.repeat(np.repeat(np.arange(part.num_rows), per_doc), inner)
-            first = starts[owner] + flat
+            spans = part.column("spans")
+            count = pc.fill_null(pc.list_value_length(spans), 0).to_numpy(zero_copy_only=False) // 2
+            edges = np.repeat(starts[:-1], count)[:, None] + pc.list_flatten(spans).to_numpy(
+                zero_copy_only=False
+            ).reshape(-1, 2)
             change = np.zeros(len(words) + 1, np.int64)
-            np.add.at(change, first, 1)
-            np.add.at(change, np.minimum(first + window, starts[owner + 1]), -1)
+            np.add.at(change, edges[:, 0], 1)
+            np.add.at(change, edges[:, 1], -1)
             keep = np.cumsum(change)[:-1] == 0
             before = np.concatenate([[0], np.cumsum(keep)])
             kept = pa.ListArray.from_arrays(
@@ -221,7 +235,7 @@ def remove_repeats(
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), *carry)
     known = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     buckets = w.bucket_count(docs)
-    hits = (
+    hits = materialized(
         known.mapInArrow(
             _probe_rows(block, buckets),
             "bucket int, seen binary, asked binary, ids binary, places binary",
@@ -229,25 +243,29 @@ def remove_repeats(
         .groupBy("bucket")
         .applyInArrow(_hit_blocks, "doc_id long, place int")
         .groupBy("doc_id")
-        .agg(F.collect_set("place").alias("blocks"))
+        .agg(F.collect_set("place").alias("blocks")),
+        "hit-blocks",
     )
-    # Both joins below read this one exchange of the texts.
-    placed = docs.repartition(buckets, "doc_id")
-    repeated = (
-        placed.join(hits, "doc_id")
-        .select("text", "doc_id", "blocks")
+    # Only texts that may have a hit, and later a repeat, are shuffled.
+    near, _ = split_by_ids(known, hits, "doc_id")
+    repeated = materialized(
+        near.join(hits, "doc_id")
         .mapInArrow(
             _window_rows(window, block, buckets), "bucket int, keys binary, ids binary, places binary"
         )
         .groupBy("bucket")
-        .applyInArrow(_repeated_windows(buckets), "doc_id long, places array<int>")
-        .groupBy("doc_id")
-        .agg(F.collect_list("places").alias("places"))
+        .applyInArrow(_repeated_windows(buckets), "bucket int, ids binary, places binary")
+        .groupBy("bucket")
+        .applyInArrow(_merged_spans(window), "doc_id long, spans array<int>"),
+        "repeated-spans",
     )
     schema = StructType.fromDDL("doc_id long, text string, n_words long, n_removed long")
     for name in carry:
         schema = schema.add(docs.schema[name])
-    return placed.join(repeated, "doc_id", "left").mapInArrow(_cut(window, keep_layout, carry), schema)
+    cut = _cut(keep_layout, carry)
+    touched, others = split_by_ids(docs, repeated, "doc_id")
+    whole = others.withColumn("spans", F.lit(None).cast("array<int>"))
+    return touched.join(repeated, "doc_id", "left").mapInArrow(cut, schema).unionByName(whole.mapInArrow(cut, schema))
 
 
 def repeated_passages(spark, folder: str) -> DataFrame:

@@ -95,7 +95,7 @@ def bucket_rows(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Record
     """One row per bucket that occurs, with the bucket's values of each column packed as bytes."""
     order = np.argsort(bucket, kind="stable")
     sorted_bucket = bucket[order]
-    edges = np.flatnonzero(np.diff(sorted_bucket, prepend=-1, append=-1))
+    edges = np.append(np.flatnonzero(np.diff(sorted_bucket, prepend=-1)), len(bucket))
     out = {"bucket": pa.array(sorted_bucket[edges[:-1]], pa.int32())}
     for name, values in columns.items():
         packed = np.ascontiguousarray(values[order])
