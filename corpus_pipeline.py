@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellcast.llm.bits import without
+from wellcast.llm.bits import split_by_ids, without
 from wellcast.llm.decontamination import find_benchmark_items
 from wellcast.llm.language_id import drop_unidentified, train_language_model
 from wellcast.llm.mixing import mix_sources, write_out_mix
@@ -24,17 +24,21 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every class of near duplicates."""
+    """Keep the document with the smallest id of every class of near duplicates, and of repeated rows one."""
     linked = materialized(link_documents(docs), "linked")
-    return without(docs, linked.where("doc_id <> component_id"), "doc_id")
+    kept = without(docs, linked.where("doc_id <> component_id"), "doc_id")
+    again = linked.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+    maybe, single = split_by_ids(kept, materialized(again, "repeated-ids"), "doc_id")
+    return single.unionByName(maybe.dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 35 words or more found elsewhere; documents with nothing left go."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    cut = remove_repeats(docs, keep_layout=True, carry=others).where("n_removed = 0 OR n_removed < n_words")
-    sized = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", sized.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    whole = docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"))
+    cut = remove_repeats(whole, keep_layout=True, carry=["row"]).where("n_removed = 0 OR n_removed < n_words")
+    size = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+    changed = {"text": F.col("text"), "n_chars": size.cast(docs.schema["n_chars"].dataType)}
+    return cut.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,7 +49,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents from each source up to its share of the mix, repeating epochs where needed."""
-    return write_out_mix(docs, mix_sources(docs))
+    return write_out_mix(mix_sources(docs, keep_rows=True))
 
 
 STAGES = [

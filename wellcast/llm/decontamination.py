@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, names and units turn into typed
 placeholders, other words into their lower-case letters.  Windows of template
-words are joined by hash with those of the benchmark.  Where enough windows of
+words are joined by hash with those of the benchmark; a window of placeholders
+only, such as a row of figures, must hold the same values.  Where enough windows of
 an item line up in a document, its placeholders are compared: each value of
 the item must stand for one value in the document, and the other way round.
 A question asked again with other figures passes; unlike text does not.
@@ -74,6 +75,14 @@ def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return kind, values, starts
 
 
+def _window_keys(kind: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the template windows; a window of placeholders only stands for its values."""
+    keys = w.window_hashes(kind, size)
+    literal = np.concatenate([[0], np.cumsum(kind > _UNIT)])
+    bare = literal[size:] == literal[:-size]
+    return np.where(bare, w.window_hashes(values, size), keys) if len(keys) and bare.any() else keys
+
+
 class _Index:
     """Windows of a set of benchmark items, by hash."""
 
@@ -85,7 +94,7 @@ class _Index:
         self.windows = size - self.window + 1
         keys, places, items = [], [], []
         for n in range(SHORTEST, WINDOW + 1):
-            every = w.window_hashes(self.kind, n)
+            every = _window_keys(self.kind, self.values, n)
             for item in np.flatnonzero(self.window == n):
                 at = np.arange(self.starts[item], self.starts[item] + self.windows[item])
                 keys.append(every[at]), places.append(at - self.starts[item]), items.append(np.full(len(at), item))
@@ -111,7 +120,7 @@ def _search_rows(index: _Index):
             found = {}
             for n in index.sizes:
                 at = w.window_starts(starts, n)
-                keys = w.window_hashes(kind, n)[at] if len(at) else np.empty(0, np.uint64)
+                keys = _window_keys(kind, values, n)[at] if len(at) else np.empty(0, np.uint64)
                 lo = np.searchsorted(index.keys, keys, side="left")
                 hit = np.flatnonzero(index.keys[np.minimum(lo, len(index.keys) - 1)] == keys)
                 lo, at = lo[hit], at[hit]

@@ -1,7 +1,8 @@
 """Document fingerprints as Merkle trees over sections and paragraphs.
 
 A section ends at a blank line, a paragraph at a line break or after
-``PIECE`` characters.  Every paragraph has a digest, every section a digest of
+``PIECE`` characters; the first ``PIECE`` characters of a text are cut finer, so
+that short texts have branches too.  Every paragraph has a digest, every section a digest of
 its paragraphs' digests, and the root digests the sections.  Equal roots mean
 equal texts; where roots differ, differing branches locate the edit.
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: Longest paragraph piece; longer lines are cut so that an edit stays local.
 PIECE = 64
+#: Length of the pieces at the start of a text.
+FIRST_PIECE = 4
 #: Hexadecimal digits kept of a paragraph's and a section's digest.
 DIGITS = 12
 
@@ -27,8 +30,10 @@ def _short(text: Column) -> Column:
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a whole text; null counts as empty."""
     sections = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"(?:[^\n]++\n?+)++\n*+|\n++"), F.lit(0))
-    pieces = lambda s: F.regexp_extract_all(s, F.lit(rf"[^\n]{{1,{PIECE}}}+\n*+|\n++"), F.lit(0))
-    paragraphs = F.transform(sections, lambda s: F.array_join(F.transform(pieces(s), _short), ","))
+    rest = rf"[^\n]{{1,{PIECE}}}+\n*+|\n++"
+    start = rf"(?<![\s\S]{{{PIECE}}})[^\n]{{1,{FIRST_PIECE}}}+\n*+|{rest}"
+    pieces = lambda s, i: F.regexp_extract_all(s, F.when(i == 0, start).otherwise(rest), F.lit(0))
+    paragraphs = F.transform(sections, lambda s, i: F.array_join(F.transform(pieces(s, i), _short), ","))
     branches = F.transform(paragraphs, lambda p: F.concat(_short(p), F.lit(":"), p))
     body = F.array_join(branches, ".")
     return F.concat(F.sha2(body, 256), F.lit("."), body)

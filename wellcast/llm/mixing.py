@@ -62,6 +62,7 @@ def mix_sources(
     share: float = 1.5,
     most: float = 2.0,
     seed: int = 0,
+    keep_rows: bool = False,
 ) -> DataFrame:
     """How many words the mix takes from every document.
 
@@ -69,14 +70,18 @@ def mix_sources(
     ``source``, ``source_size``, ``target`` and ``taken``, one row per input row.
     Whole epochs count ``size`` each; the last, partial epoch runs through the
     source in key order and cuts its last document at the exact budget.
-    The key depends on the id and ``seed`` only, so reruns agree; equal
-    repeated rows are counted each.  Null is a source of its own.
+    The key depends on the id, the text and ``seed`` only, so reruns agree; equal
+    repeated rows are counted each.  Null is a source of its own.  With
+    ``keep_rows``, the column ``row`` holds all columns of the input row.
     """
+    more = [F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")] if keep_rows else []
     sized = docs.select(
-        F.col(doc_id).alias("doc_id"), word_count(F.col(text)).alias("size"), F.col(source).alias("source")
-    ).withColumn("key", F.xxhash64(F.lit(seed), "doc_id"))
+        F.col(doc_id).alias("doc_id"), word_count(F.col(text)).alias("size"), F.col(source).alias("source"),
+        F.xxhash64(F.lit(seed), doc_id, text).alias("key"),
+        F.concat(F.lit("="), F.col(source).cast("string")).alias("origin"), *more,
+    ).withColumn("origin", F.coalesce("origin", F.lit("")))
     ranged = sized.withColumn("range", F.shiftright(F.shiftrightunsigned("key", 1), 63 - RANGES.bit_length() + 1))
-    ranges = ranged.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
+    ranges = ranged.groupBy("source", "origin", "range").agg(F.sum("size").alias("range_size"))
     targets = source_targets(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")), weights, share, most)
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = ranges.withColumn("start", F.coalesce(F.sum("range_size").over(earlier), F.lit(0))).drop("range_size")
@@ -85,35 +90,36 @@ def mix_sources(
         starts.alias("s")
         .join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
         .select(
-            F.col("s.source").alias("from_source"), F.col("range").alias("from_range"), "start", "source_size", "target",
+            "origin", "range", "start", "source_size", "target",
             F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).alias("epochs"),
         )
         .withColumn("rest", budget - F.col("epochs") * F.col("source_size"))
     )
-    inside = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("origin", "range").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = ranged.withColumn("ahead", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.col("start") - F.col("ahead")))
-    return placed.join(
-        plan, F.col("source").eqNullSafe(F.col("from_source")) & (F.col("range") == F.col("from_range"))
-    ).select(
+    # The join reuses the partitioning of the running sums, so rows are shuffled once.
+    return placed.join(plan, ["origin", "range"]).select(
         "doc_id", "size", "source", "source_size", "target",
-        (F.col("epochs") * F.col("size") + part).cast("long").alias("taken"),
+        (F.col("epochs") * F.col("size") + part).cast("long").alias("taken"), *(["row"] if keep_rows else []),
     )
 
 
-def write_out_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The documents of a mix, one row per epoch that takes them, with their columns and ``epoch`` from 0.
+def write_out_mix(mixed: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of a mix, once per epoch that takes them, with their columns and ``epoch`` from 0.
 
-    ``docs`` has unique ``doc_id`` and ``text``; ``mixed`` comes from ``mix_sources``.  A
-    document cut by its source's budget keeps its first words, joined by one space.
+    ``mixed`` comes from ``mix_sources`` with ``keep_rows``.  A document cut by its
+    source's budget keeps its first words, joined by one space.  Documents
+    without words take no part.  An input column named ``epoch`` is replaced.
     """
-    taken = mixed.where("taken > 0").select("doc_id", F.col("size").alias("mix_size"), F.col("taken").alias("mix_taken"))
-    copies = F.sequence(F.lit(0), F.ceil(F.col("mix_taken") / F.col("mix_size")).cast("int") - 1)
-    rows = docs.join(taken, "doc_id").withColumn("epoch", F.explode(copies))
-    rest = F.least(F.col("mix_size"), F.col("mix_taken") - F.col("epoch") * F.col("mix_size")).cast("int")
-    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), rest), " ")
-    text = F.when(rest < F.col("mix_size"), first_words).otherwise(F.col("text"))
-    return rows.withColumn("text", text).select(*docs.columns, "epoch")
+    columns = [c for c in mixed.schema["row"].dataType.names if c != "epoch"]
+    copies = F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)
+    rows = mixed.where("taken > 0").select("row", "size", "taken", F.explode(copies).alias("epoch"))
+    rest = F.least(F.col("size"), F.col("taken") - F.col("epoch") * F.col("size")).cast("int")
+    whole = F.col("row")[text]
+    first_words = F.array_join(F.slice(F.regexp_extract_all(whole, F.lit(WORD), F.lit(0)), F.lit(1), rest), " ")
+    cut = F.when(rest < F.col("size"), first_words).otherwise(whole)
+    return rows.select(*((cut if c == text else F.col("row")[c]).alias(c) for c in columns), "epoch")
 
 
 def mixed_documents(spark, folder: str) -> DataFrame:
