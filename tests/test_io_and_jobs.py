@@ -12,11 +12,19 @@ from wellcast.operators.quality import MissingColumns, RuleViolation
 from wellcast.plans import bundle as bundles
 from wellcast.plans import training
 from wellcast.sources.fingerprint import fingerprint
-from wellcast.sources.load import bind_columns, load_export, read_export_csv, read_production
+from wellcast.sources.load import (
+    UnreadableCells,
+    bind_columns,
+    load_export,
+    load_with_rejects,
+    read_export_csv,
+    read_production,
+    write_result_csv,
+)
 from wellcast.sources.tables import PRODUCTION_COLUMNS, PRODUCTION_SCHEMA
 from wellcast.streaming.scoring_stream import read_results, run_available
 
-from tests.helpers import TRAINING_SCHEMA, training_row
+from tests.helpers import TRAINING_SCHEMA, months, training_row
 
 
 def _production_row(**kw):
@@ -148,36 +156,40 @@ def test_stream_equals_batch_across_restarts(spark):
 
 
 def test_training_job_end_to_end(spark):
+    """Three made-up wells that gain 2 m3 a month, so persistence is always 2 m3 short."""
     rows = []
-    for w in range(4):
-        for k in range(13):
-            y, m = 2023 + (k // 12), k % 12 + 1
-            rows.append(training_row(f"P-{w}", y, m, float(20 + w + m), iny_agua=1.0, tef=28.0))
+    for w, start in enumerate((10.0, 40.0, 90.0)):
+        for k, day in enumerate(months(dt.date(2019, 7, 1), 12)):
+            rows.append(training_row(f"W{w}", day.year, day.month, start + 2 * k, iny_agua=float(k), tef=25.0))
     extract = spark.createDataFrame(rows, TRAINING_SCHEMA)
     out = tempfile.mkdtemp(dir="/tmp")
     result = training.train(spark, extract, training.TrainConfig(output=out, validation_months=2,
-                                                                 calibration_months=2, test_months=2))
+                                                                 calibration_months=3, test_months=1))
     rep = result.report
-    assert rep["records_by_split"] == {"train": 24, "validation": 8, "calibration": 8, "test": 8}
-    assert rep["test_period"] == ["2023-12-01", "2024-01-01"]
-    assert rep["prediction_interval"]["calibration_records"] == 8
-    assert rep["prediction_interval"]["groups"] == []
-    metrics = {r.modelo: r for r in result.metrics.collect()}
-    assert metrics["persistencia"].mae == pytest.approx(6.0)
-    from wellcast.operators import evaluation
-
-    labelled = panel.prepare_panel(extract)
-    from wellcast.operators import splits
-
-    lab, _ = splits.label_splits(labelled, 2, 2, 2)
-    consts = {r.split: r.prediccion for r in evaluation.mean_baseline(lab).collect()}
-    assert consts == {"validation": 26.0, "test": 27.0}
+    assert {r["split"]: r["filas"] for r in rep["splits"]} == {"train": 15, "validation": 6, "calibration": 9, "test": 3}
+    assert rep["interval"]["calibration_records"] == 9 and rep["interval"]["groups"] == []
+    found = {m["modelo"]: m for m in rep["models"]}
+    assert found["persistencia"]["validation"]["mae"] == found["persistencia"]["test"]["mae"] == pytest.approx(2.0)
     assert sum(r.seleccionado for r in result.metrics.collect()) == 1
-    val = rep["validation_metrics_by_model"]
-    assert val["persistencia"]["mae"] == pytest.approx(1.0)
     loaded = bundles.load_bundle(spark, result.bundle_path)
-    assert loaded.manifest["metadata"]["dataset_sha256"] == rep["dataset"]["sha256"]
-    assert loaded.manifest["metadata"]["trained_until"] == "2023-09-01"
-    stored = json.loads(spark.read.text(f"{out}/report").first()[0])
-    assert stored["selected_model"] == rep["selected_model"]
-    assert spark.read.option("header", True).csv(f"{out}/holdout_predictions").count() == 8
+    assert loaded.manifest["metadata"]["dataset_sha256"] == rep["extract"]["fingerprint"]
+    assert loaded.manifest["metadata"]["trained_until"] == "2020-02-01"
+    assert json.loads(spark.read.text(f"{out}/report").first()[0])["winner"] == rep["winner"]
+    assert spark.read.option("header", True).csv(f"{out}/holdout_predictions").count() == 3
+
+
+def test_load_keeps_text_and_refuses_what_it_cannot_read(spark):
+    folder = tempfile.mkdtemp(dir="/tmp")
+    rows = [_production_row(anio=2024, mes=m, idpozo=i, tef=t) for m, i, t in ((1, " A ", 1.0), (13, "B", 1.0), (2, "a", -1.0))]
+    table = spark.createDataFrame(rows, PRODUCTION_SCHEMA)
+    write_result_csv(table, f"{folder}/all")
+    counts = load_with_rejects(spark, f"{folder}/all", f"{folder}/table", f"{folder}/rejects").first()
+    assert tuple(counts) == (3, 1, 2)
+    assert read_production(spark, f"{folder}/table").first().idpozo == " A "
+    assert {(r.idpozo, *r.reglas) for r in spark.read.parquet(f"{folder}/rejects").collect()} == {("B", "mes"), ("a", "tef")}
+    write_result_csv(table.limit(1).withColumn("mes", F.lit("12.5")), f"{folder}/cell")
+    with pytest.raises(UnreadableCells, match="mes: 1"):
+        load_export(spark, f"{folder}/cell", f"{folder}/table")
+    write_result_csv(table.limit(1).select(*reversed(table.columns)), f"{folder}/all/more")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_export_csv(spark, f"{folder}/all/{{*.csv,more/*.csv}}").collect()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -31,22 +31,11 @@ class PanelSpec:
     coverage: float = 0.9
     min_group_rows: int = 100
     seed: int = 42
-    required: tuple[str, ...] = field(
-        default=(
-            "anio",
-            "mes",
-            "idpozo",
-            "prod_pet",
-            "iny_agua",
-            "iny_gas",
-            "tef",
-            "tipoextraccion",
-            "tipoestado",
-            "tipopozo",
-            "provincia",
-            "cuenca",
-        )
-    )
+
+    @property
+    def required(self) -> tuple[str, ...]:
+        """Columns an extract must have."""
+        return (self.year_col, self.month_col, self.id_col, self.target, *self.operational, *self.categorical)
 
     @property
     def target_lag(self) -> str:

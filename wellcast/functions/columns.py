@@ -16,9 +16,11 @@ def round_cents(c: str | Column) -> Column:
     """Round half up to two decimals in doubles: floor(x * 100 + 0.5) / 100.
 
     Spark's ``round`` rounds the decimal representation, so 2.675 gives 2.68;
-    this form is the same in every engine and NULL stays NULL.
+    this form is the same in every engine and NULL stays NULL.  Doubles from
+    1e14 on have no cents to round and stay as they are.
     """
-    return F.floor(col(c) * 100 + 0.5).cast("double") / 100
+    v = col(c)
+    return F.when(F.abs(v) < 1e14, F.floor(v * 100 + 0.5).cast("double") / 100).otherwise(v.cast("double"))
 
 
 def month_start(year: str | Column, month: str | Column) -> Column:

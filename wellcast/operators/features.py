@@ -151,14 +151,18 @@ def fit_features(
     keep_cat = [c for c in categorical if fills[c]["value"] is not None]
     fill_stage = filler(fills)
     filled = fill_stage.transform(train)
+    # MLlib names vector slots after categories and refuses empty names, so each gets a sign in front.
+    signed = ", ".join(f"concat('=', `{c}`) AS `{c}__cat`" for c in keep_cat)
+    sign = SQLTransformer(statement=f"SELECT *, {signed} FROM __THIS__" if signed else "SELECT * FROM __THIS__")
+    filled = sign.transform(filled)
     indexer = StringIndexer(
-        inputCols=keep_cat,
+        inputCols=[f"{c}__cat" for c in keep_cat],
         outputCols=[_idx(c) for c in keep_cat],
         stringOrderType="alphabetAsc",
         handleInvalid="keep",
     ).fit(filled)
-    labels = dict(zip(keep_cat, indexer.labelsArray))
-    stages = [fill_stage, indexer]
+    labels = {c: [v[1:] for v in found] for c, found in zip(keep_cat, indexer.labelsArray)}
+    stages = [fill_stage, sign, indexer]
     names = list(keep_num)
     if encoding == "onehot":
         oh_cols = [f"{c}__oh" for c in keep_cat]

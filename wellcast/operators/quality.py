@@ -39,14 +39,15 @@ def _breaks(rule: Column) -> Column:
     return ~F.coalesce(rule, F.lit(True))
 
 
+def broken_rules() -> Column:
+    """The names of the load rules a row breaks, as an array."""
+    return F.array_compact(F.array(*[F.when(_breaks(rule), F.lit(name)) for name, rule in load_rules().items()]))
+
+
 def constraint_violations(df: DataFrame) -> DataFrame:
     """One row per (input row, broken rule), carrying the row's identity."""
-    tags = F.filter(
-        F.array(*[F.when(_breaks(rule), F.lit(name)) for name, rule in load_rules().items()]),
-        lambda x: x.isNotNull(),
-    )
     return (
-        df.select(F.explode(tags).alias("regla"), "idpozo", "anio", "mes", "tef", "fechaingreso")
+        df.select(F.explode(broken_rules()).alias("regla"), "idpozo", "anio", "mes", "tef", "fechaingreso")
         .select("regla", "idpozo", "anio", "mes", "tef", "fechaingreso")
     )
 

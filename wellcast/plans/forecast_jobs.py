@@ -2,14 +2,12 @@
 
 Fitting a tree ensemble is the expensive step, so within one Spark
 application the labelled panel (a written table) and each fitted pipeline are
-kept per (data folder, rows, model) and reused by the jobs that need the
+kept per (content of the extract, rows, model) and reused by the jobs that need the
 same fit; the fits are seeded, so reuse gives the same result as a refit.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +25,7 @@ _FITS: dict[tuple, models.FittedModel] = {}
 
 
 def _key(spark: SparkSession, folder: str) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(folder))
+    return (spark.sparkContext.applicationId, fingerprint(extract(spark, folder)).first()["huella"])
 
 
 def labelled_panel(spark: SparkSession, folder: str) -> tuple[DataFrame, dict]:
