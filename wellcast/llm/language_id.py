@@ -28,6 +28,8 @@ LEXICON = 1 << 12
 SPAN = 16
 SPANS_PER_DOCUMENT = 6
 SPANS_PER_SEQUENCE = 4
+#: Bytes of text labelled at once; every word takes several rows of label scores.
+LABEL_BYTES = 4 << 20
 #: Chance that the next span of a training sequence keeps the language.
 STAY = 0.7
 
@@ -83,8 +85,12 @@ def _emissions(words: pa.Array, model: LanguageModel) -> np.ndarray:
 
 
 def _forward_backward(scores: np.ndarray, starts: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Label probabilities of every word, for many texts at once, one word position at a time."""
-    emit = np.exp(scores - scores.max(1, keepdims=True))
+    """Label probabilities of every word, for many texts at once, one word position at a time.
+
+    ``scores`` is overwritten.
+    """
+    scores -= scores.max(1, keepdims=True)
+    emit = np.exp(scores, out=scores)
     move = np.exp(transitions - transitions.max()).astype(np.float32)
     lengths = np.diff(starts)
     order = np.argsort(-lengths, kind="stable")
@@ -106,8 +112,9 @@ def _forward_backward(scores: np.ndarray, starts: np.ndarray, transitions: np.nd
             now /= now.sum(1, keepdims=True)
         behind[at] = now
         last = now * emit[at]
-    both = ahead * behind
-    return both / both.sum(1, keepdims=True)
+    ahead *= behind
+    ahead /= ahead.sum(1, keepdims=True)
+    return ahead
 
 
 def _sample_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,8 +228,8 @@ def judge_texts(text: pa.Array, model: LanguageModel | None) -> tuple[np.ndarray
     index = coded.indices.to_numpy()
     chance = _forward_backward(scores[index], starts, model.transitions)
     chance *= heard[index][:, None]
-    before = np.concatenate([np.zeros((1, chance.shape[1])), np.cumsum(chance, 0, dtype=np.float64)])
-    total = before[starts[1:]] - before[starts[:-1]]
+    owner = np.repeat(np.arange(len(text)), np.diff(starts))
+    total = np.stack([np.bincount(owner, chance[:, k], len(text)) for k in range(chance.shape[1])], 1)
     names = np.array([*model.languages, "und"], object)
     score = np.clip(total.max(1) / np.maximum(total.sum(1), 1e-9), 0, 1)
     return names[np.where(found, total.argmax(1), len(names) - 1)], np.where(found, score, 0.0)
@@ -237,7 +244,7 @@ def label_languages(docs: DataFrame, model: LanguageModel | None, doc_id: str =
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in w.slices(batches):
+        for part in w.slices(batches, size=LABEL_BYTES):
             names, score = judge_texts(part.column("text"), model)
             yield pa.RecordBatch.from_pydict(
                 {"doc_id": part.column("doc_id"), "lang_pred": pa.array(names, pa.string()), "score": score}
@@ -252,7 +259,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel | None, least_score:
     """The rows of ``docs``, all columns kept, whose text has a language with at least ``least_score``."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in w.slices(batches, text):
+        for part in w.slices(batches, text, LABEL_BYTES):
             names, score = judge_texts(part.column(text), model)
             yield part.filter(pa.array((names != "und") & (score >= least_score)))
 
