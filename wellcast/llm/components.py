@@ -12,8 +12,13 @@ def _nearest_smaller(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a").agg(F.min("b").alias("least"))
 
 
-def _digest(links: DataFrame):
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first())
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every id links to one smaller id at most, and hubs link to none."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("hub")).unionByName(
+        links.select(F.col("b").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("hub"))
+    )
+    seen = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("hub").alias("hub"))
+    return seen.where("up + hub > 1").isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -29,8 +34,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links = materialized(links.distinct(), "links")
-    before = _digest(links)
-    while before[0]:
+    while not _only_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = _nearest_smaller(both).select("a", F.least("a", "least").alias("least"))
         large = (
@@ -44,10 +48,6 @@ def components(links: DataFrame) -> DataFrame:
             .unionByName(least.select("a", F.col("least").alias("b")))
         )
         links = materialized(small.where("a <> b").distinct(), "links")
-        after = _digest(links)
-        if after == before:
-            break
-        before = after
     stars = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     hubs = links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return stars.unionByName(hubs)
