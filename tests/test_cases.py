@@ -122,16 +122,25 @@ def test_exact_quantiles_match_numpy(spark):
             assert math.isclose(got[(key,)][q], float(np.quantile(sub, q)), abs_tol=1e-9)
 
 
-def test_exact_quantiles_bracketed_path(spark, monkeypatch):
+def test_exact_quantiles_when_brackets_are_narrowed_or_miss(spark, monkeypatch):
     from wellcast.functions import order_stats
 
-    monkeypatch.setattr(order_stats, "SMALL_GROUP", 10)
     rng = np.random.default_rng(3)
-    values = rng.exponential(size=3000)
+    values = np.concatenate([rng.exponential(size=3000), np.full(1500, 0.5)])
     df = spark.createDataFrame([(float(v),) for v in values], "v double").withColumn("g", F.lit(0))
-    got = interpolated_quantiles(df, ["g"], "v", [0.25, 0.5, 0.9])
-    for q in (0.25, 0.5, 0.9):
-        assert math.isclose(got[(0,)][q], float(np.quantile(values, q)), abs_tol=1e-12)
+    df = df.unionByName(spark.createDataFrame([(None, 0), (float("nan"), 0), (7.0, None)], "v double, g int"))
+    probs = [0.25, 0.5, 0.9]
+
+    def check():
+        got = interpolated_quantiles(df, ["g"], "v", probs)
+        assert got[(0,)]["n"] == 4500 and got[(None,)][0.5] == 7.0
+        assert np.allclose([got[(0,)][q] for q in probs], np.quantile(values, probs), rtol=0, atol=1e-12)
+
+    monkeypatch.setattr(order_stats, "BRACKET_VALUES", 10)
+    check()
+    around = order_stats._around
+    monkeypatch.setattr(order_stats, "_around", lambda q, rank, n: (q[0], q[0], 1) if n == 4500 else around(q, rank, n))
+    check()
 
 
 def test_load_rules(spark):

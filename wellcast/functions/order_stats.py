@@ -2,188 +2,124 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, and a global ``row_number`` runs in a single task.  Here
-an approximate quantile sketch (``percentile_approx``) first brackets each
-requested rank; one more pass counts the rows below the bracket and ranks
-only the rows inside it.  The bracket is verified with exact counts, and a
-request whose bracket misses is answered again over its whole group, so the
-result is always exact.
-
-The groups (features, models, bins) are few: their statistics and brackets
-are collected to the driver, never the values themselves.
+a quantile sketch brackets each requested rank, and the next pass counts the
+rows between and inside all brackets of a group at once, without copying a
+value.  As long as the brackets may hold many values, they are sketched and
+narrowed again; then their few distinct values are counted one by one.  Every
+step places the ranks by exact counts, so a bracket that misses its rank only
+costs another pass.
+
+The groups (features, models, bins) are few: their counts and brackets are
+collected to the driver, and at most ``BRACKET_VALUES`` distinct values a rank.
 """
 
 from __future__ import annotations
 
 import math
-from fractions import Fraction
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Sketch accuracy: rank error of percentile_approx is at most n / ACCURACY.
-ACCURACY = 100_000
-# Half-width of the bracket around a hinted fraction, in fractions of n.
-MARGIN = 4.0 / ACCURACY
-# Groups up to this size are ranked whole, without a sketch.
-SMALL_GROUP = 200_000
-
+#: Evenly spaced quantiles that a sketch is asked for.
+STEPS = 1000
+#: A sketched quantile is off by at most n / ACCURACY ranks.
+ACCURACY = 10_000
+#: A bracket that may hold more distinct values than this is narrowed before they are counted one by one.
+BRACKET_VALUES = 2_000
 
-@dataclass(frozen=True)
-class RankRequest:
-    """Ask for the value at 0-based ``rank`` of a group's sorted values.
+#: For each group and rank still open: the bracket's ends and the most values it may hold.
+Brackets = dict[tuple, dict[int, tuple[float, float, float]]]
 
-    ``hint`` is the approximate fraction rank / (n - 1); it only chooses the
-    bracket and never changes the answer.
-    """
-
-    name: str
-    rank: int
-    hint: float
 
+def _around(sketch: Sequence[float], rank: int, n: int) -> tuple[float, float, float]:
+    """A bracket around ``rank`` among the ``n`` sketched values."""
+    slack = n / ACCURACY + 1
+    first = max(0, math.floor((rank - slack) / n * STEPS))
+    last = min(STEPS, math.ceil((rank + 1 + slack) / n * STEPS))
+    return sketch[first], sketch[last], min(n, (last - first) / STEPS * n + 2 * slack)
 
-def _group_stats(df, keys, value, hints, extra=()):
-    aggs = [F.count(value).alias("_n"), F.min(value).alias("_min"), F.max(value).alias("_max"), *extra]
-    fracs = sorted({min(1.0, max(0.0, h + s * MARGIN)) for h in hints for s in (-1, 1)})
-    if fracs:
-        aggs.append(
-            F.percentile_approx(value, [float(f) for f in fracs], ACCURACY).alias("_q")
-        )
-    rows = df.groupBy(*keys).agg(*aggs).collect() if keys else df.agg(*aggs).collect()
-    return rows, fracs
 
+def _with_zones(data: DataFrame, keys: list[str], brackets: Brackets) -> DataFrame:
+    """Number the stretches of each group's values in ``_zone``: odd inside a bracket, even outside.
 
-def values_at_ranks(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    requests: Callable[[int], Sequence[RankRequest]],
-    extra: Sequence = (),
-) -> dict[tuple, dict[str, float | None]]:
-    """Exact values at requested ranks of ``value`` within each group.
-
-    ``df`` holds the group ``keys`` and a numeric ``value``; NULL values are
-    ignored.  ``requests(n)`` lists the ranks wanted from a group of ``n``
-    values.  ``extra`` aggregates (over the cast value ``_v``) ride along
-    in the first pass.  Returns {group key tuple: {request name: value,
-    "_n", "_min", "_max": count and range, alias of each extra: its value}}.
+    One row per group is broadcast, so no value is copied.
     """
-    keys = list(keys)
-    data = df.select(*keys, F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull()
+    rows = []
+    for group, ranks in brackets.items():
+        apart: list[list[float]] = []
+        for lo, hi, _ in sorted(ranks.values()):
+            if apart and lo <= apart[-1][1]:
+                apart[-1][1] = max(hi, apart[-1][1])
+            else:
+                apart.append([lo, hi])
+        rows.append((*group, [lo for lo, _ in apart], [hi for _, hi in apart]))
+    ends = T.ArrayType(T.DoubleType())
+    fields = [T.StructField(k, data.schema[k].dataType) for k in keys]
+    edges = data.sparkSession.createDataFrame(
+        rows, T.StructType([*fields, T.StructField("_lows", ends), T.StructField("_highs", ends)])
     )
-    probe = requests(1_000_000)
-    hints = sorted({r.hint for r in probe})
-    rows, fracs = _group_stats(data, keys, "_v", hints, extra)
+    same = [data[k].eqNullSafe(edges[k]) for k in keys] or F.lit(True)
+    zone = F.lit(0)
+    for i in range(max(len(r[-1]) for r in rows)):
+        zone += F.when(F.get("_lows", F.lit(i)) <= F.col("_v"), 1).otherwise(0)
+        zone += F.when(F.get("_highs", F.lit(i)) < F.col("_v"), 1).otherwise(0)
+    return data.join(F.broadcast(edges), same).select(*(data[k] for k in keys), "_v", zone.alias("_zone"))
+
 
-    answers: dict[tuple, dict[str, float | None]] = {}
-    pending: list[tuple[tuple, RankRequest, float, float]] = []
+def _place(rows: list[Row], keys: list[str], wanted: dict[tuple, Sequence[int]], found: dict[tuple, dict]) -> Brackets:
+    """Answer the ranks that fall on a single value; return brackets for the others."""
+    groups = defaultdict(list)
     for row in rows:
-        gkey = tuple(row[k] for k in keys)
-        n, vmin, vmax = row["_n"], row["_min"], row["_max"]
-        answers[gkey] = {
-            "_n": n,
-            "_min": vmin,
-            "_max": vmax,
-            **{k: row[k] for k in row.asDict() if not k.startswith("_") and k not in keys},
-        }
-        if n == 0:
-            continue
-        sketch = dict(zip(fracs, row["_q"])) if fracs and n > SMALL_GROUP else None
-        for req in requests(n):
-            if sketch is None:
-                lo, hi = vmin, vmax
+        groups[tuple(row[k] for k in keys)].append(row)
+    left: Brackets = {}
+    for group, ranks in wanted.items():
+        stretches = iter(sorted(groups[group], key=lambda r: r["_min"]))
+        below, row = 0, next(stretches)
+        for rank in sorted(set(ranks)):
+            while rank >= below + row["_n"]:
+                below, row = below + row["_n"], next(stretches)
+            if row["_min"] == row["_max"]:
+                found[group][rank] = row["_min"]
+            elif row["_q"]:
+                left.setdefault(group, {})[rank] = _around(row["_q"], rank - below, row["_n"])
             else:
-                lo = sketch[min(1.0, max(0.0, req.hint - MARGIN))]
-                hi = sketch[min(1.0, max(0.0, req.hint + MARGIN))]
-            pending.append((gkey, req, lo, hi))
-
-    retry = _resolve(data, keys, pending, answers)
-    if retry:
-        full = []
-        for gkey, req, _, _ in retry:
-            row = next(r for r in rows if tuple(r[k] for k in keys) == gkey)
-            full.append((gkey, req, row["_min"], row["_max"]))
-        left = _resolve(data, keys, full, answers)
-        if left:
-            raise AssertionError("exact rank selection failed over a whole group")
-    return answers
-
-
-def _resolve(data, keys, pending, answers):
-    """Answer bracketed requests; return the ones whose bracket missed."""
-    if not pending:
-        return []
-    spark = data.sparkSession
-    key_fields = [T.StructField(k, data.schema[k].dataType, True) for k in keys]
-    schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("_req", T.IntegerType(), False),
-            T.StructField("_lo", T.DoubleType(), False),
-            T.StructField("_hi", T.DoubleType(), False),
-        ]
-    )
-    brackets = spark.createDataFrame(
-        [(*g, i, float(lo), float(hi)) for i, (g, _, lo, hi) in enumerate(pending)],
-        schema,
-    ).alias("b")
-    # Groups and brackets are few (a handful of rows): they join by group key
-    # as a broadcast; without keys every row meets every bracket of the one group.
-    if not keys:
-        data = data.withColumn("_g", F.lit(0))
-        brackets = brackets.withColumn("_g", F.lit(0)).alias("b")
-        keys = ["_g"]
-    d = data.alias("d")
-    cond = [F.col(f"d.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
-    joined = d.join(F.broadcast(brackets), cond, "inner")
-    inside = (
-        joined.where(F.col("_v") <= F.col("_hi"))
-        .select(
-            "_req",
-            F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_vv"),
-        )
-        .groupBy("_req", "_vv")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    below = inside.where(F.col("_vv").isNull()).select("_req", F.col("_c").alias("_below"))
-    ranked = (
-        inside.where(F.col("_vv").isNotNull())
-        .withColumn(
-            "_cum",
-            F.sum("_c").over(
-                Window.partitionBy("_req")
-                .orderBy("_vv")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ),
-        )
-        .join(below, "_req", "left")
-        .withColumn("_below", F.coalesce("_below", F.lit(0)))
-    )
-    # Each request needs the first value whose cumulative count passes its
-    # rank; the candidates are the rows where the running count crosses it.
-    targets = spark.createDataFrame(
-        [(i, int(req.rank)) for i, (_, req, _, _) in enumerate(pending)],
-        "_req int, _rank long",
-    )
-    hits = (
-        ranked.join(F.broadcast(targets), "_req")
-        .where(F.col("_below") + F.col("_cum") > F.col("_rank"))
-        .where(F.col("_below") <= F.col("_rank"))
-        .groupBy("_req")
-        .agg(F.min("_vv").alias("_value"))
-        .collect()
-    )
-    found = {r["_req"]: r["_value"] for r in hits}
-    missed = []
-    for i, (gkey, req, lo, hi) in enumerate(pending):
-        if i in found:
-            answers[gkey][req.name] = float(found[i])
+                left.setdefault(group, {})[rank] = (row["_min"], row["_max"], row["_n"])
+    return left
+
+
+def values_at_ranks(
+    df: DataFrame, keys: Sequence[str], value: str, ranks: Callable[[int], Sequence[int]], extra: Sequence = ()
+) -> tuple[dict[tuple, Row], dict[tuple, dict[int, float]]]:
+    """Exact values at 0-based ranks of ``value`` within each group.
+
+    ``df`` holds the group ``keys`` and a numeric ``value``; NULL and NaN are
+    ignored.  ``ranks(n)`` lists the ranks wanted from a group of ``n``
+    values.  ``extra`` aggregates (over the cast value ``_v``) ride along in
+    the first pass.  Returns two dicts by group: a row with ``_n``, ``_min``,
+    ``_max`` and the extras, and the value at each rank.
+    """
+    keys = list(keys)
+    data = df.select(*keys, F.col(value).cast("double").alias("_v")).where("_v IS NOT NULL AND NOT isnan(_v)")
+    counts = [F.count("_v").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max")]
+    sketch = lambda of: F.percentile_approx(of, [i / STEPS for i in range(STEPS + 1)], ACCURACY).alias("_q")
+
+    first = data.groupBy(*keys).agg(*counts, sketch("_v"), *extra).collect()
+    stats = {tuple(row[k] for k in keys): row for row in first}
+    found: dict[tuple, dict[int, float]] = {group: {} for group in stats}
+    left = _place(first, keys, {g: ranks(row["_n"]) for g, row in stats.items() if row["_n"]}, found)
+    while left:
+        zones = _with_zones(data, keys, left)
+        inside = F.when(F.col("_zone") % 2 == 1, F.col("_v"))
+        if max(most for group in left.values() for _, _, most in group.values()) > BRACKET_VALUES:
+            rows = zones.groupBy(*keys, "_zone").agg(*counts, sketch(inside))
         else:
-            missed.append((gkey, req, lo, hi))
-    return missed
+            rows = zones.groupBy(*keys, "_zone", inside.alias("_inside")).agg(*counts, F.lit(None).alias("_q"))
+        left = _place(rows.collect(), keys, left, found)
+    return stats, found
 
 
 def interpolated_quantiles(
@@ -195,36 +131,19 @@ def interpolated_quantiles(
     Returns {group: {"n": count, q: value or None}}.
     """
 
-    def requests(n: int) -> list[RankRequest]:
-        out = []
-        for q in probs:
-            pos = q * (n - 1)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            out.append(RankRequest(f"lo{q}", lo, q))
-            if hi != lo:
-                out.append(RankRequest(f"hi{q}", hi, q))
-        return out
+    def ranks(n: int) -> list[int]:
+        return [end for q in probs for end in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))]
 
-    raw = values_at_ranks(df, keys, value, requests, extra)
+    stats, found = values_at_ranks(df, keys, value, ranks, extra)
     result: dict[tuple, dict] = {}
-    for gkey, vals in raw.items():
-        n = vals.get("_n", 0)
-        per_q: dict = {
-            "n": n,
-            "min": vals.get("_min"),
-            "max": vals.get("_max"),
-            **{k: v for k, v in vals.items() if not k.startswith(("_", "lo", "hi"))},
-        }
+    for group, row in stats.items():
+        n, at = row["_n"], found[group]
+        result[group] = {"n": n, "min": row["_min"], "max": row["_max"]}
+        result[group] |= {k: v for k, v in row.asDict().items() if not k.startswith("_") and k not in keys}
         for q in probs:
-            if n == 0:
-                per_q[q] = None
-                continue
-            a = vals[f"lo{q}"]
-            b = vals.get(f"hi{q}", a)
             pos = q * (n - 1)
-            frac = pos - math.floor(pos)
-            per_q[q] = a + (b - a) * frac if frac else a
-        result[gkey] = per_q
+            low = at.get(math.floor(pos))
+            result[group][q] = low if low is None else low + (at[math.ceil(pos)] - low) * (pos - math.floor(pos))
     return result
 
 
@@ -241,14 +160,9 @@ def kth_smallest(
     df: DataFrame, keys: Sequence[str], value: str, coverage: float
 ) -> dict[tuple, tuple[int, int, float | None]]:
     """Per group: (n, k, k-th smallest value) with k = conformal_rank(n, coverage)."""
-
-    def requests(n: int) -> list[RankRequest]:
-        k = conformal_rank(n, coverage)
-        return [RankRequest("k", k - 1, coverage)]
-
-    raw = values_at_ranks(df, keys, value, requests)
+    stats, found = values_at_ranks(df, keys, value, lambda n: [conformal_rank(n, coverage) - 1])
     out = {}
-    for gkey, vals in raw.items():
-        n = vals.get("_n", 0)
-        out[gkey] = (n, conformal_rank(n, coverage) if n else 0, vals.get("k"))
+    for group, row in stats.items():
+        k = conformal_rank(row["_n"], coverage) if row["_n"] else 0
+        out[group] = (row["_n"], k, found[group].get(k - 1))
     return out
