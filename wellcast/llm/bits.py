@@ -25,10 +25,11 @@ def _spot(ids: np.ndarray) -> np.ndarray:
 
 
 def _set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = np.zeros(ID_BITS, bool)
+    table = np.zeros(ID_BITS // 8, np.uint8)
     for batch in batches:
-        table[_spot(batch.column(0).to_numpy())] = True
-    words = np.packbits(table).view(np.int64)
+        at = _spot(batch.column(0).to_numpy())
+        np.bitwise_or.at(table, at >> 3, (128 >> (at & 7)).astype(np.uint8))
+    words = table.view(np.int64)
     at = np.flatnonzero(words)
     yield pa.RecordBatch.from_pydict({"at": at, "bits": words[at]})
 

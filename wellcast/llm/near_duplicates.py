@@ -66,7 +66,7 @@ def _common_rows(size: int):
             found, count = np.unique(
                 np.concatenate(shingle_sets(part.column("text"), size)), return_counts=True
             )
-            often = count > 2
+            often = count > 1
             yield pa.RecordBatch.from_pydict(
                 {"shingle": found[often].view(np.int64), "n": count[often].astype(np.int64)}
             )
