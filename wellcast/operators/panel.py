@@ -64,32 +64,27 @@ def repeated_keys(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     )
 
 
-def consecutive_lags(
-    rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC, providers: DataFrame | None = None
-) -> DataFrame:
+def consecutive_lags(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Attach the previous calendar month's values of the same entity.
 
-    With unique (id, month) keys, "the previous row, if exactly one month
-    earlier" is the row at month - 1, so the lag is an equi-join of the rows
-    with a copy shifted forward one month.  The join key is (id, month):
-    no key can be hot, however many rows one entity has, unlike a window
-    partitioned by the entity alone.  Rows without such a neighbour get
-    NULL lags (left join).  ``providers`` are the rows whose values may serve
-    as lags (by default ``rows`` itself).
+    The row before counts only if it is exactly one month earlier; otherwise
+    the lags are NULL.  Rows must be unique by (id, month), so an entity has at
+    most one row a month and its window stays small.
     """
-    shifted = (rows if providers is None else providers).select(
-        spec.id_col,
-        F.add_months(spec.date_col, 1).alias(spec.date_col),
-        *[F.col(src).alias(src + spec.lag_suffix) for src in spec.lagged_sources],
+    by_month = Window.partitionBy(spec.id_col).orderBy(spec.date_col)
+    before = F.lag(F.struct(spec.date_col, *spec.lagged_sources)).over(by_month)
+    adjacent = F.col("_before")[spec.date_col] == F.add_months(spec.date_col, -1)
+    return rows.withColumn("_before", before).select(
+        *rows.columns,
+        *[F.when(adjacent, F.col("_before")[c]).alias(c + spec.lag_suffix) for c in spec.lagged_sources],
     )
-    return rows.join(shifted, [spec.id_col, spec.date_col], "left")
 
 
 def prepare_panel(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Build the training panel, failing on repeated keys or an empty result.
 
     Order of the rules: incomplete rows go first (a NULL target leaves a
-    gap), repeated keys fail, lags join on the previous calendar month, and
+    gap), repeated keys fail, lags come from the previous calendar month, and
     only then are negative targets and rows without a lag dropped, so a
     negative value can still be a lag.  The panel is written as a Parquet
     table in the shared folder, sorted by month within each file: every
@@ -103,7 +98,7 @@ def prepare_panel(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     if examples:
         shown = ", ".join(f"({r[0]!r}, {r[1]})" for r in examples)
         raise DuplicateKeys(f"an entity repeats a month; examples: {shown}")
-    lagged = consecutive_lags(rows.where(F.col(spec.target) >= 0), spec, providers=rows)
+    lagged = consecutive_lags(rows, spec).where(F.col(spec.target) >= 0)
     panel = materialized(
         lagged.where(F.col(spec.target_lag).isNotNull()).select(*_panel_columns(spec)),
         "panel",
