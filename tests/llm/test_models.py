@@ -40,6 +40,12 @@ def test_no_training_rows(spark):
     assert {r.score for r in score_quality(docs, None).collect()} == {0.5}
 
 
+def test_texts_with_letters_stay_without_a_model(spark):
+    rows = [(1, "no label on this text", None), (2, "12 - 34 %", None), (3, "", None), (4, None, None), (5, "Grüße", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in drop_unidentified(docs, train_language_model(docs)).collect()} == {1, 5}
+
+
 def test_quality_of_held_out_documents(spark, folder):
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     found = document_quality(spark, folder).join(labels, "doc_id").where("held_out")

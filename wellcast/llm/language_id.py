@@ -215,9 +215,13 @@ def _gradient(scores: np.ndarray, goal: np.ndarray, transitions: np.ndarray) ->
     return label, pairs
 
 
+def _has_letters(text: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.match_substring_regex(text, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+
+
 def judge_texts(text: pa.Array, model: LanguageModel | None) -> tuple[np.ndarray, np.ndarray]:
     """Language and score of each text of an array."""
-    found = pc.fill_null(pc.match_substring_regex(text, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+    found = _has_letters(text)
     if model is None or not found.any():
         return np.full(len(text), "und", object), np.zeros(len(text))
     words, starts = w.split_words(text)
@@ -256,10 +260,16 @@ def label_languages(docs: DataFrame, model: LanguageModel | None, doc_id: str =
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel | None, least_score: float = 0.0, text: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns kept, whose text has a language with at least ``least_score``."""
+    """The rows of ``docs``, all columns kept, whose text has a language with at least ``least_score``.
+
+    Without a model no language can be ruled out, so every text with letters stays.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in w.slices(batches, text, LABEL_BYTES):
+            if model is None:
+                yield part.filter(pa.array(_has_letters(part.column(text))))
+                continue
             names, score = judge_texts(part.column(text), model)
             yield part.filter(pa.array((names != "und") & (score >= least_score)))
 
