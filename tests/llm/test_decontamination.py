@@ -34,3 +34,15 @@ def test_empty_tables(spark):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert find_benchmark_items(none, items).count() == 0
     assert find_benchmark_items(spark.createDataFrame([(1, ITEMS[1][1])], "doc_id long, text string"), items.limit(0)).count() == 0
+
+
+def test_finds_items_with_a_word_put_in_anywhere(spark):
+    numbers = "Anna buys 12 apples for 3 dollars each and gives 4 of them to Peter, how many are left?"
+    plain = " ".join(f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "pe", "ra") for b in ("do", "fe", "gi", "ho", "ju", "ky"))
+    items = spark.createDataFrame([(1, plain), (2, numbers), (3, plain[:90])], "item_id long, text string")
+    for k, text in ((1, plain), (2, numbers), (3, plain[:90])):
+        words = text.split()
+        changed = [(n, " ".join([*words[:n], "extra", *words[n:]])) for n in range(len(words) + 1)]
+        changed.append((99, text.replace("Peter,", "Mary Ann,")))
+        hits = find_benchmark_items(spark.createDataFrame(changed, "doc_id long, text string"), items)
+        assert {r.doc_id for r in hits.where(f"item_id = {k}").collect()} == {n for n, _ in changed}

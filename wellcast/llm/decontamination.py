@@ -3,9 +3,10 @@
 Texts become templates: numbers, names and units turn into typed
 placeholders, other words into their lower-case letters.  Windows of template
 words are joined by hash with those of the benchmark; a window of placeholders
-only, such as a row of figures, must hold the same values.  Where enough windows of
-an item line up in a document, its placeholders are compared: each value of
-the item must stand for one value in the document, and the other way round.
+only, such as a row of figures, must hold the same values.  Windows of an item found
+close together are added up, so words put in or left out do not hide it.  Where
+enough line up, their placeholders are compared: each value of the item must stand
+for one value in the document, and the other way round.
 A question asked again with other figures passes; unlike text does not.
 """
 
@@ -25,8 +26,12 @@ from wellcast.llm import words as w
 #: Template words in a window; a shorter item is one window, if it has at least SHORTEST words.
 WINDOW = 8
 SHORTEST = 5
+#: From this length on, an item's windows are short enough for half of them to outlast one word put in anywhere.
+SEVERAL = 12
 #: Share of an item's windows that must line up in one place of a document.
 COVERED = 0.5
+#: How far an item's parts may have moved apart or together in a document, as a share of its length.
+MOVED = 0.5
 #: Benchmark items searched for in one pass over the documents; more items take more passes.
 ITEMS_PER_PASS = 50_000
 
@@ -90,8 +95,9 @@ class _Index:
         self.ids = ids
         self.kind, self.values, self.starts = template(texts)
         size = np.diff(self.starts)
-        self.window = np.where(size >= WINDOW, WINDOW, size)
+        self.window = np.minimum(np.where(size >= SEVERAL, np.maximum((size + 1) // 3, SHORTEST), size), WINDOW)
         self.windows = size - self.window + 1
+        self.needed = np.maximum(1, np.ceil(COVERED * self.windows)).astype(np.int64)
         keys, places, items = [], [], []
         for n in range(SHORTEST, WINDOW + 1):
             every = _window_keys(self.kind, self.values, n)
@@ -105,6 +111,17 @@ class _Index:
         order = np.argsort(self.keys, kind="stable")
         self.keys, self.places, self.items = self.keys[order], self.places[order], self.items[order]
         self.sizes = sorted({int(n) for n in self.window if n >= SHORTEST})
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[self.keys >> np.uint64(44)] = True
+
+    def look_up(self, keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every entry with one of ``keys``, as the key's value in ``at`` and the entry's number."""
+        likely = np.flatnonzero(self.maybe[keys >> np.uint64(44)])
+        keys, at = keys[likely], at[likely]
+        lo = np.searchsorted(self.keys, keys, side="left")
+        count = np.searchsorted(self.keys, keys, side="right") - lo
+        entry = np.repeat(lo, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        return np.repeat(at, count), entry
 
 
 def _consistent(ours: np.ndarray, theirs: np.ndarray) -> bool:
@@ -113,7 +130,72 @@ def _consistent(ours: np.ndarray, theirs: np.ndarray) -> bool:
     return len(np.unique(pairs[:, 0])) == len(pairs) == len(np.unique(pairs[:, 1]))
 
 
+def _compared(places: np.ndarray, size: int, slot: np.ndarray) -> np.ndarray:
+    """Words of an item in the windows from ``places`` on whose values count.
+
+    Where a run of windows breaks off inside the item, placeholders at its edge are
+    left out: they fit any value, so they may already face other text.
+    """
+    words = []
+    for run in np.split(places, np.flatnonzero(np.diff(places) > size) + 1):
+        lo, hi = int(run[0]), int(run[-1]) + size
+        while 0 < lo < hi and slot[lo]:
+            lo += 1
+        while lo < hi < len(slot) and slot[hi - 1]:
+            hi -= 1
+        words.append(np.arange(lo, hi))
+    return np.concatenate(words)
+
+
+def _line_up(
+    index: _Index, item: int, at: np.ndarray, place: np.ndarray, kind: np.ndarray, values: np.ndarray
+) -> tuple[int, int] | None:
+    """Most windows of an item found in one stretch of a document, and how many values differ there.
+
+    ``at`` and ``place`` are where equal windows start in the document and the item, in
+    order of their distance.  Windows at one distance are taken together, those at
+    nearby distances added if their values agree.  None if too few line up.
+    """
+    own = slice(index.starts[item], index.starts[item + 1])
+    item_kind, item_values = index.kind[own], index.values[own]
+    size, windows, needed = int(index.window[item]), int(index.windows[item]), int(index.needed[item])
+    moved = int(MOVED * len(item_kind))
+    begin = at - place
+    edges = np.append(np.flatnonzero(np.diff(begin, prepend=begin[0] - 1)), len(begin))
+    offsets, counts = begin[edges[:-1]], np.diff(edges)
+    lo, hi = np.searchsorted(offsets, offsets - moved), np.searchsorted(offsets, offsets + moved, side="right")
+    best = None
+    for seed in np.argsort(-counts, kind="stable"):
+        if edges[hi[seed]] - edges[lo[seed]] < needed:
+            continue
+        near = np.arange(lo[seed], hi[seed])
+        near = near[np.lexsort((np.abs(offsets[near] - offsets[seed]), -counts[near], near != seed))]
+        base = offsets[near].min()
+        taken, used = np.zeros(windows, bool), np.zeros(2 * moved + windows, bool)
+        ours, theirs = np.empty(0, np.uint64), np.empty(0, np.uint64)
+        for k in near:
+            here, there = place[edges[k] : edges[k + 1]], at[edges[k] : edges[k + 1]] - base
+            free = ~taken[here] & ~used[there]
+            if not free.any():
+                continue
+            words = _compared(here[free], size, item_kind <= _UNIT)
+            facing = words + offsets[k]
+            slot = (kind[facing] == item_kind[words]) & (item_kind[words] <= _UNIT)
+            more = np.append(ours, item_values[words[slot]]), np.append(theirs, values[facing[slot]])
+            if _consistent(*more):
+                ours, theirs = more
+                taken[here[free]] = used[there[free]] = True
+        found = int(taken.sum()), -int((ours != theirs).sum())
+        if found[0] >= needed and (best is None or found > best):
+            best = found
+        if best == (windows, 0):
+            break
+    return best and (best[0], -best[1])
+
+
 def _search_rows(index: _Index):
+    longest = int(index.windows.max(initial=1))
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in w.slices(batches):
             kind, values, starts = template(part.column("text"))
@@ -121,27 +203,21 @@ def _search_rows(index: _Index):
             for n in index.sizes:
                 at = w.window_starts(starts, n)
                 keys = _window_keys(kind, values, n)[at] if len(at) else np.empty(0, np.uint64)
-                lo = np.searchsorted(index.keys, keys, side="left")
-                hit = np.flatnonzero(index.keys[np.minimum(lo, len(index.keys) - 1)] == keys)
-                lo, at = lo[hit], at[hit]
-                count = np.searchsorted(index.keys, keys[hit], side="right") - lo
-                entry = np.repeat(lo, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                item, at = index.items[entry], np.repeat(at, count)
-                right = index.window[item] == n
-                begin, item = (at - index.places[entry])[right], item[right]
-                doc = np.searchsorted(starts, at[right], side="right") - 1
-                lined, lined_up = np.unique(np.stack([doc, item, begin], 1), axis=0, return_counts=True)
-                enough = lined_up >= np.maximum(1, np.ceil(COVERED * index.windows[lined[:, 1]]))
-                for (d, i, b), hits in zip(lined[enough].tolist(), lined_up[enough].tolist()):
-                    own = np.arange(max(b, starts[d]), min(b + index.starts[i + 1] - index.starts[i], starts[d + 1]))
-                    ref = own - b + index.starts[i]
-                    slot = (kind[own] == index.kind[ref]) & (kind[own] <= _UNIT)
-                    if not _consistent(index.values[ref[slot]], values[own[slot]]):
-                        continue
-                    changed = int((index.values[ref[slot]] != values[own[slot]]).sum())
-                    best = found.get((d, i))
-                    if best is None or (hits, -changed) > (best[0], -best[1]):
-                        found[d, i] = (hits, changed)
+                at, entry = index.look_up(keys, at)
+                right = index.window[index.items[entry]] == n
+                at, place, item = at[right], index.places[entry[right]], index.items[entry[right]]
+                pair = (np.searchsorted(starts, at, side="right") - 1) * len(index.ids) + item
+                pairs, distinct = np.unique(np.unique(pair * longest + place) // longest, return_counts=True)
+                use = np.isin(pair, pairs[distinct >= index.needed[pairs % len(index.ids)]])
+                at, place, pair = at[use], place[use], pair[use]
+                order = np.lexsort((place, at - place, pair))
+                at, place, pair = at[order], place[order], pair[order]
+                edges = np.append(np.flatnonzero(np.diff(pair, prepend=-1)), len(pair))
+                for lo, hi in zip(edges[:-1], edges[1:]):
+                    d, i = divmod(int(pair[lo]), len(index.ids))
+                    best = _line_up(index, i, at[lo:hi], place[lo:hi], kind, values)
+                    if best is not None:
+                        found[d, i] = best
             ids = part.column("doc_id").to_pylist()
             yield pa.RecordBatch.from_pydict(
                 {
