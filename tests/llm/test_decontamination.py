@@ -46,3 +46,10 @@ def test_finds_items_with_a_word_put_in_anywhere(spark):
         changed.append((99, text.replace("Peter,", "Mary Ann,")))
         hits = find_benchmark_items(spark.createDataFrame(changed, "doc_id long, text string"), items)
         assert {r.doc_id for r in hits.where(f"item_id = {k}").collect()} == {n for n, _ in changed}
+
+
+def test_finds_short_sentences_about_somebody_else(spark):
+    items = [(1, "Tom has 5 apples. Tom eats 2 apples. How many apples does Tom have left?"), (2, "Eva had 9 old coins. She lost 4 coins. Then Ben gave back 2 coins. What is left now?")]
+    docs = [(1, "Ann has 7 apples. Ann eats 3 apples. How many apples does Ann have left?"), (2, "Ida had 8 old coins. She lost 3 coins. Then Max gave back 1 coins. What is left now?")]
+    hits = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.coverage) for r in hits.collect()} == {(1, 1, 1.0), (2, 2, 1.0)}

@@ -3,7 +3,8 @@
 Texts become templates: numbers, names and units turn into typed
 placeholders, other words into their lower-case letters.  Windows of template
 words are joined by hash with those of the benchmark; a window of placeholders
-only, such as a row of figures, must hold the same values.  Windows of an item found
+only, such as a row of figures, must hold the same values.  A capitalised word that opens
+a sentence may be a name or not, so windows are compared under both readings.  Windows of an item found
 close together are added up, so words put in or left out do not hide it.  Where
 enough line up, their placeholders are compared: each value of the item must stand
 for one value in the document, and the other way round.
@@ -46,12 +47,12 @@ UNITS = (
 _NUMBER, _NAME, _UNIT = (np.uint64(k) for k in (1, 2, 3))
 
 
-def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template hash and value hash of every word of all texts, and where each text starts.
+def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template hashes and value hash of every word of all texts, and where each text starts.
 
     A number is a word of digits; a unit is a unit word after a number; a name
-    is a capitalised word that does not open a sentence or text.  Words without
-    letters or digits are left out.
+    is a capitalised word that does not open a sentence or text, and in the second
+    template any capitalised word.  Words without letters or digits are left out.
     """
     words, starts = w.split_words(texts)
     coded = words.dictionary_encode()
@@ -77,7 +78,7 @@ def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     after_number[1:] = number[:-1]
     after_number[starts[:-1][starts[:-1] < len(index)]] = False
     kind = np.where(number, _NUMBER, np.where(unit & after_number, _UNIT, np.where(name & ~opens, _NAME, values)))
-    return kind, values, starts
+    return kind, np.where(name & (kind > _UNIT), _NAME, kind), values, starts
 
 
 def _window_keys(kind: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -88,22 +89,32 @@ def _window_keys(kind: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.where(bare, w.window_hashes(values, size), keys) if len(keys) and bare.any() else keys
 
 
+def _both_keys(kind: np.ndarray, named: np.ndarray, values: np.ndarray, size: int, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the windows from ``at`` on under both readings, each hash once, and where they start."""
+    if not len(at):
+        return np.empty(0, np.uint64), at
+    keys, other = _window_keys(kind, values, size)[at], _window_keys(named, values, size)[at]
+    differ = keys != other
+    return np.append(keys, other[differ]), np.append(at, at[differ])
+
+
 class _Index:
     """Windows of a set of benchmark items, by hash."""
 
     def __init__(self, ids: np.ndarray, texts: pa.Array):
         self.ids = ids
-        self.kind, self.values, self.starts = template(texts)
+        self.kind, named, self.values, self.starts = template(texts)
         size = np.diff(self.starts)
         self.window = np.minimum(np.where(size >= SEVERAL, np.maximum((size + 1) // 3, SHORTEST), size), WINDOW)
         self.windows = size - self.window + 1
         self.needed = np.maximum(1, np.ceil(COVERED * self.windows)).astype(np.int64)
         keys, places, items = [], [], []
         for n in range(SHORTEST, WINDOW + 1):
-            every = _window_keys(self.kind, self.values, n)
-            for item in np.flatnonzero(self.window == n):
-                at = np.arange(self.starts[item], self.starts[item] + self.windows[item])
-                keys.append(every[at]), places.append(at - self.starts[item]), items.append(np.full(len(at), item))
+            at = w.window_starts(self.starts, n)
+            at = at[self.window[np.searchsorted(self.starts, at, side="right") - 1] == n]
+            found, at = _both_keys(self.kind, named, self.values, n, at)
+            item = np.searchsorted(self.starts, at, side="right") - 1
+            keys.append(found), places.append(at - self.starts[item]), items.append(item)
         self.keys, self.places, self.items = (
             np.concatenate(x) if x else np.empty(0, kind)
             for x, kind in ((keys, np.uint64), (places, np.int64), (items, np.int64))
@@ -198,12 +209,10 @@ def _search_rows(index: _Index):
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in w.slices(batches):
-            kind, values, starts = template(part.column("text"))
+            kind, named, values, starts = template(part.column("text"))
             found = {}
             for n in index.sizes:
-                at = w.window_starts(starts, n)
-                keys = _window_keys(kind, values, n)[at] if len(at) else np.empty(0, np.uint64)
-                at, entry = index.look_up(keys, at)
+                at, entry = index.look_up(*_both_keys(kind, named, values, n, w.window_starts(starts, n)))
                 right = index.window[index.items[entry]] == n
                 at, place, item = at[right], index.places[entry[right]], index.items[entry[right]]
                 pair = (np.searchsorted(starts, at, side="right") - 1) * len(index.ids) + item
@@ -212,6 +221,8 @@ def _search_rows(index: _Index):
                 at, place, pair = at[use], place[use], pair[use]
                 order = np.lexsort((place, at - place, pair))
                 at, place, pair = at[order], place[order], pair[order]
+                new = (np.diff(at, prepend=-1) != 0) | (np.diff(place, prepend=-1) != 0) | (np.diff(pair, prepend=-1) != 0)
+                at, place, pair = at[new], place[new], pair[new]
                 edges = np.append(np.flatnonzero(np.diff(pair, prepend=-1)), len(pair))
                 for lo, hi in zip(edges[:-1], edges[1:]):
                     d, i = divmod(int(pair[lo]), len(index.ids))
