@@ -53,3 +53,15 @@ def test_finds_short_sentences_about_somebody_else(spark):
     docs = [(1, "Ann has 7 apples. Ann eats 3 apples. How many apples does Ann have left?"), (2, "Ida had 8 old coins. She lost 3 coins. Then Max gave back 1 coins. What is left now?")]
     hits = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id, r.coverage) for r in hits.collect()} == {(1, 1, 1.0), (2, 2, 1.0)}
+
+
+def test_compares_values_only_where_the_item_goes_on(spark):
+    ask = "a farmer sells 5 sheep and 3 goats at the market, how many animals has he sold by noon?"
+    long = "on the first day 12 men dig a deep well behind the old barn while the women carry stones to the road, and later 12 of them go home"
+    items = spark.createDataFrame([(1, ask), (2, long)], "item_id long, text string")
+    docs = [
+        (1, ask.replace("5", "4").replace("3", "4")), (2, long.replace("12 of them go home", "14 of the boys sing songs")),
+        (3, long.replace("12 of them go home", "14 people sing songs").replace("12", "20")),
+    ]
+    hits = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), items)
+    assert {(r.doc_id, r.item_id) for r in hits.collect()} == {(1, 1), (2, 2), (3, 2)}

@@ -7,7 +7,7 @@ only, such as a row of figures, must hold the same values.  A capitalised word t
 a sentence may be a name or not, so windows are compared under both readings.  Windows of an item found
 close together are added up, so words put in or left out do not hide it.  Where
 enough line up, their placeholders are compared: each value of the item must stand
-for one value in the document, and the other way round.
+for one value in the document, unless enough windows are the same word for word.
 A question asked again with other figures passes; unlike text does not.
 """
 
@@ -136,9 +136,9 @@ class _Index:
 
 
 def _consistent(ours: np.ndarray, theirs: np.ndarray) -> bool:
-    """Whether the values pair up one to one."""
+    """Whether each of our values stands for one of theirs."""
     pairs = np.unique(np.stack([ours, theirs], 1), axis=0)
-    return len(np.unique(pairs[:, 0])) == len(pairs) == len(np.unique(pairs[:, 1]))
+    return len(np.unique(pairs[:, 0])) == len(pairs)
 
 
 def _compared(places: np.ndarray, size: int, slot: np.ndarray) -> np.ndarray:
@@ -226,7 +226,13 @@ def _search_rows(index: _Index):
                 edges = np.append(np.flatnonzero(np.diff(pair, prepend=-1)), len(pair))
                 for lo, hi in zip(edges[:-1], edges[1:]):
                     d, i = divmod(int(pair[lo]), len(index.ids))
-                    best = _line_up(index, i, at[lo:hi], place[lo:hi], kind, values)
+                    there, here = at[lo:hi], place[lo:hi]
+                    best = _line_up(index, i, there, here, kind, values)
+                    if best is None:
+                        span = np.arange(n)
+                        same = values[there[:, None] + span] == index.values[index.starts[i] + here[:, None] + span]
+                        same = same.all(1)
+                        best = _line_up(index, i, there[same], here[same], kind, values) if same.any() else None
                     if best is not None:
                         found[d, i] = best
             ids = part.column("doc_id").to_pylist()
