@@ -1,4 +1,5 @@
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,19 @@ def test_texts_with_letters_stay_without_a_model(spark):
     assert {r.doc_id for r in drop_unidentified(docs, train_language_model(docs)).collect()} == {1, 5}
 
 
+def test_rare_short_and_unspaced_languages_are_learned(spark):
+    """Made-up words: one frequent language, one in a single text, one in short texts and one without spaces."""
+    rng = random.Random(3)
+    text = lambda letters, n, size=5: " ".join("".join(rng.choices(letters, k=size)) for _ in range(n))
+    make = {"often": lambda: text("abcde", 40), "rare": lambda: text("klmno", 40), "short": lambda: text("pqrst", 6), "joined": lambda: text("天地人山水火木", 1, 90)}
+    langs = ["often"] * 3000 + ["rare"] + ["short"] * 30 + ["joined"] * 30
+    schema = "doc_id long, text string, lang string"
+    model = train_language_model(spark.createDataFrame([(k, make[x](), x) for k, x in enumerate(langs)], schema), sample=40)
+    fresh = spark.createDataFrame([(k, make[x](), x) for k, x in enumerate(make)], schema)
+    found = {r.doc_id: r.lang_pred for r in label_languages(fresh, model).collect()}
+    assert found == dict(enumerate(make))
+
+
 def test_quality_of_held_out_documents(spark, folder):
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     found = document_quality(spark, folder).join(labels, "doc_id").where("held_out")

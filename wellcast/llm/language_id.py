@@ -28,6 +28,10 @@ LEXICON = 1 << 12
 SPAN = 16
 SPANS_PER_DOCUMENT = 6
 SPANS_PER_SEQUENCE = 4
+#: Characters kept of a word in a span; writing without spaces has words as long as a text.
+WORD_CHARS = 256
+#: Documents drawn of every language at least, if it has as many.
+LEAST_DRAWN = 100
 #: Bytes of text labelled at once; every word takes several rows of label scores.
 LABEL_BYTES = 4 << 20
 #: Chance that the next span of a training sequence keeps the language.
@@ -118,15 +122,16 @@ def _forward_backward(scores: np.ndarray, starts: np.ndarray, transitions: np.nd
 
 
 def _sample_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of words from evenly spread places of each whole text."""
+    """Spans of words from evenly spread places of each whole text; a text shorter than a span is repeated to fill one."""
     for part in w.slices(batches):
         words, starts = w.split_words(part.column("text"))
         size = np.diff(starts)
-        spans = np.minimum(SPANS_PER_DOCUMENT, size // SPAN)
+        spans = np.minimum(SPANS_PER_DOCUMENT, np.where(size > 0, np.maximum(size // SPAN, 1), 0))
         doc = np.repeat(np.arange(part.num_rows), spans)
         nth = np.arange(len(doc)) - np.repeat(np.cumsum(spans) - spans, spans)
-        at = starts[doc] + nth * (size[doc] - SPAN) // np.maximum(spans[doc] - 1, 1)
-        taken = words.take(pa.array((at[:, None] + np.arange(SPAN)).ravel()))
+        at = starts[doc] + nth * np.maximum(size[doc] - SPAN, 0) // np.maximum(spans[doc] - 1, 1)
+        within = np.arange(SPAN) % np.minimum(size[doc], SPAN)[:, None]
+        taken = pc.utf8_slice_codeunits(words, 0, WORD_CHARS).take(pa.array((at[:, None] + within).ravel()))
         yield pa.RecordBatch.from_pydict(
             {
                 "lang": part.column("lang").take(pa.array(doc)),
@@ -138,14 +143,19 @@ def _sample_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train_language_model(docs: DataFrame, sample: int = 4000, rounds: int = 240, seed: int = 7) -> LanguageModel | None:
     """Fit the model on about ``sample`` documents with columns doc_id, text and lang.
 
-    The documents are chosen by a hash of their id, and each lends a few
-    spans from its whole text.  Training sequences splice spans of several
+    Every language gets an equal part of the sample, or all its documents if it has
+    fewer.  They are chosen by a hash of their id, and each lends a few spans from
+    its whole text.  Training sequences splice spans of several
     languages, which teaches the transitions how seldom a language changes.
-    Returns None if no document is long enough to learn from.
+    Returns None if no labelled document has a word.
     """
     docs = docs.where("text IS NOT NULL AND lang IS NOT NULL")
-    share = min(1.0, sample / max(1, docs.count()))
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    held = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
+    if not held:
+        return None
+    quota = max(LEAST_DRAWN, sample // len(held))
+    below = F.create_map(*(F.lit(x) for lang, n in held.items() for x in (lang, int(min(1.0, quota / n) * (1 << 30)))))
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < below[F.col("lang")])
     spans = drawn.select("text", "lang").mapInArrow(_sample_rows, _SAMPLE).toPandas()
     if spans.empty:
         return None
