@@ -64,3 +64,18 @@ def test_quality_of_held_out_documents(spark, folder):
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     found = document_quality(spark, folder).join(labels, "doc_id").where("held_out")
     assert found.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.9
+
+
+def test_quality_tells_texts_of_equal_punctuation_apart(spark):
+    """Made-up prose and advertising that differ in their words only."""
+    rng = random.Random(5)
+    pools = {
+        1: "river stone winter letter garden mother answer window morning history village question season teacher".split(),
+        0: "casino bonus jackpot cheap pills winner credit viagra discount refund lottery prize coupon clicks".split(),
+    }
+    write = lambda label: ". ".join(" ".join(rng.choices(pools[label], k=6)).capitalize() for _ in range(5)) + "."
+    rows = [(k, write(k % 2), k % 2) for k in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = train_quality_model(docs.select("doc_id", "text"), docs.where("doc_id < 80").select("doc_id", "label"))
+    score = {r.doc_id: r.score for r in score_quality(docs, model).collect()}
+    assert all((score[k] > 0.8) if k % 2 else (score[k] < 0.2) for k in range(80, 120))

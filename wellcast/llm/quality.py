@@ -1,6 +1,6 @@
 """Text quality by nearest-neighbour voting among labelled texts.
 
-A text is described by how it is written, not by what it says: runs of
+A text is described by its words, and besides by how it is written: runs of
 letters, capitals and digits shrink to one sign each, and three signs in a
 row are a term; so are repeats of a word and the share of distinct words.
 Term counts weighted by rarity over the whole corpus are projected on the
@@ -14,18 +14,22 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellcast.llm import words as w
 from wellcast.llm.language_id import is_held_out
 
-#: Hashed sign trigrams; word-repeat and distinct-word terms follow them.
+#: Hashed sign trigrams; word-repeat and distinct-word terms follow them, then hashed words.
 TRIGRAMS = 1024
 REPEATS = 8
-TERMS = TRIGRAMS + 2 * REPEATS
-#: Texts compared with all labelled vectors in one matrix product.
+SHAPES = TRIGRAMS + 2 * REPEATS
+WORDS = 4096
+TERMS = SHAPES + WORDS
+#: Texts described, and compared with all labelled vectors, at once.
 BLOCK_ROWS = 1024
 
 
@@ -42,8 +46,22 @@ def _signs() -> np.ndarray:
 SIGNS = _signs()
 
 
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every word as written and in bare lower-case letters, and where each text starts."""
+    words, starts = w.split_words(texts)
+    if not len(words):
+        return np.empty(0, np.uint64), np.empty(0, np.uint64), starts
+    coded = words.dictionary_encode()
+    bare = pc.utf8_lower(pc.replace_substring_regex(coded.dictionary, r"^[\p{P}\p{S}]+|[\p{P}\p{S}]+$", ""))
+    index = coded.indices.to_numpy()
+    written, named = (
+        pd.util.hash_array(x.to_numpy(zero_copy_only=False), categorize=False)[index] for x in (coded.dictionary, bare)
+    )
+    return written, named, starts
+
+
 def describe(texts: pa.Array) -> np.ndarray:
-    """Damped term counts of each whole text."""
+    """Damped shares of the terms in each whole text, of shapes and of words."""
     texts = texts.fill_null("")
     n = len(texts)
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + n + 1].astype(np.int64)
@@ -60,7 +78,7 @@ def describe(texts: pa.Array) -> np.ndarray:
         term = (w.mix(code[inside], 3) % np.uint64(TRIGRAMS)).astype(np.int64)
         counts = np.bincount(owner[2:][inside].astype(np.int64) * TRIGRAMS + term, minlength=n * TRIGRAMS)
         out[:, :TRIGRAMS] = counts.reshape(n, TRIGRAMS)
-    hashes, starts = w.word_hashes(texts)
+    hashes, named, starts = _hashed_words(texts)
     size = np.maximum(np.diff(starts), 1)
     again = np.concatenate([[0], np.cumsum(np.diff(hashes, prepend=hashes[:1]) == 0)]) if len(hashes) else np.zeros(1, int)
     repeated = np.clip((again[starts[1:]] - again[starts[:-1]]) / size, 0, 1)
@@ -70,7 +88,27 @@ def describe(texts: pa.Array) -> np.ndarray:
     for k, part in enumerate((repeated, distinct)):
         step = np.minimum((part * REPEATS).astype(int), REPEATS - 1)
         out[rows, TRIGRAMS + k * REPEATS + step] = np.where(np.diff(starts) > 0, total / 4, 0)
-    return np.sqrt(out / total[:, None])
+    out[:, :SHAPES] /= total[:, None]
+    holder = np.repeat(np.arange(n), np.diff(starts))
+    term = (w.mix(named, 5) % np.uint64(WORDS)).astype(np.int64)
+    out[:, SHAPES:] = np.bincount(holder * WORDS + term, minlength=n * WORDS).reshape(n, WORDS) / size[:, None]
+    return np.sqrt(out)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of at most ``BLOCK_ROWS`` texts."""
+    for part in w.slices(batches):
+        for lo in range(0, part.num_rows, BLOCK_ROWS):
+            yield part.slice(lo, BLOCK_ROWS)
+
+
+def _main_axes(terms: np.ndarray, axes: int, rounds: int = 12) -> np.ndarray:
+    """The directions in which the rows of ``terms`` are largest, by repeated projection of random ones."""
+    found = np.random.default_rng(7).standard_normal((terms.shape[1], axes + 16)).astype(np.float32)
+    for _ in range(rounds):
+        found, _ = np.linalg.qr(terms.T @ (terms @ found))
+    _, _, turn = np.linalg.svd(terms @ found, full_matrices=False)
+    return found @ turn[:axes].T
 
 
 @dataclass(frozen=True)
@@ -87,15 +125,15 @@ class QualityModel:
 
 def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     texts, holders = 0, np.zeros(TERMS, np.int64)
-    for part in w.slices(batches):
+    for part in _blocks(batches):
         holders += (describe(part.column("text")) > 0).sum(0)
         texts += part.num_rows
     yield pa.RecordBatch.from_pydict({"term": np.arange(-1, TERMS, dtype=np.int32), "n": np.append(texts, holders)})
 
 
 def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in w.slices(batches):
-        terms = describe(part.column("text"))
+    for part in _blocks(batches):
+        terms = describe(part.column("text")).astype(np.float16)
         yield pa.RecordBatch.from_pydict(
             {"label": part.column("label"), "terms": pa.array([x.tobytes() for x in terms], pa.binary())}
         )
@@ -125,9 +163,8 @@ def train_quality_model(
     counts = docs.select("text").mapInArrow(_count_rows, "term int, n long").groupBy("term").sum("n").toPandas()
     counts = counts.set_index("term")["sum(n)"].sort_index().to_numpy()
     rarity = (np.log((1 + counts[0]) / (1 + counts[1:])) + 1).astype(np.float32)
-    terms = np.frombuffer(b"".join(taught["terms"]), np.float32).reshape(-1, TERMS) * rarity
-    _, vectors = np.linalg.eigh(terms.T.astype(np.float64) @ terms)
-    model = QualityModel(rarity, vectors[:, ::-1][:, :axes].astype(np.float32), terms[:0], taught["label"].to_numpy())
+    terms = np.frombuffer(b"".join(taught["terms"]), np.float16).reshape(-1, TERMS) * rarity
+    model = QualityModel(rarity, _main_axes(terms, axes), terms[:0], taught["label"].to_numpy())
     latent = terms @ model.axes
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     return QualityModel(model.rarity, model.axes, latent, model.labels)
@@ -135,16 +172,14 @@ def train_quality_model(
 
 def _vote_rows(model: QualityModel | None, neighbours: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in w.slices(batches):
+        for part in _blocks(batches):
             score = np.full(part.num_rows, 0.5)
             if model is not None:
-                latent = model.project(describe(part.column("text")))
                 k = min(neighbours, len(model.labels))
-                for lo in range(0, part.num_rows, BLOCK_ROWS):
-                    cosine = latent[lo : lo + BLOCK_ROWS] @ model.vectors.T
-                    near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-                    weight = np.maximum(np.take_along_axis(cosine, near, 1), 0).astype(np.float64) + 1e-6
-                    score[lo : lo + BLOCK_ROWS] = (weight * model.labels[near]).sum(1) / weight.sum(1)
+                cosine = model.project(describe(part.column("text"))) @ model.vectors.T
+                near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
+                weight = np.maximum(np.take_along_axis(cosine, near, 1), 0).astype(np.float64) + 1e-6
+                score = (weight * model.labels[near]).sum(1) / weight.sum(1)
             yield pa.RecordBatch.from_pydict(
                 {"doc_id": part.column("doc_id"), "score": pa.array(np.clip(score, 0, 1), pa.float64())}
             )
