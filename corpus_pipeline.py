@@ -19,7 +19,7 @@ from wellcast.session import materialized
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be told, such as those without letters."""
+    """Drop documents in none of the languages labelled in the corpus, such as encoded data or those without letters."""
     return drop_unidentified(docs, train_language_model(docs))
 
 

@@ -1,10 +1,11 @@
+import base64
 import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from wellcast.llm.language_id import document_languages, drop_unidentified, label_languages, train_language_model
+from wellcast.llm.language_id import document_languages, drop_unidentified, is_held_out, label_languages, train_language_model
 from wellcast.llm.quality import document_quality, score_quality, train_quality_model
 
 
@@ -60,6 +61,22 @@ def test_rare_short_and_unspaced_languages_are_learned(spark):
     assert found == dict(enumerate(make))
 
 
+def test_only_texts_in_learned_languages_stay(spark, folder):
+    """Random letters, encoded random bytes and a language without labels go; labelled documents kept from training stay."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    apart = is_held_out(F.col("doc_id"), 5, 0)
+    model = train_language_model(docs.where(~apart))
+    clean = docs.where(apart & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    assert drop_unidentified(clean, model).count() == clean.count() > 100
+    rng = random.Random(2)
+    foreign = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40)) for _ in range(50)]
+    foreign += [base64.b64encode(rng.randbytes(300)).decode() for _ in range(50)]
+    foreign += ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto."]
+    rows = spark.createDataFrame([(k, x, None) for k, x in enumerate(foreign)], docs.schema)
+    left = [r.text for r in drop_unidentified(rows, model).collect()]
+    assert left == []
+
+
 def test_quality_of_held_out_documents(spark, folder):
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     found = document_quality(spark, folder).join(labels, "doc_id").where("held_out")

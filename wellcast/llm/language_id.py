@@ -5,6 +5,8 @@ byte n-grams and, for frequent words, its entry in a learned lexicon; a
 learned transition score ties neighbouring labels, so text that switches
 language is labelled span by span.  Forward-backward gives each word's label
 probabilities, and their mean over a whole text gives the text's language.
+Text whose n-grams are too unusual for that language is in no learned one; how
+unusual is measured on labelled documents kept out of the n-gram counts.
 """
 
 from __future__ import annotations
@@ -37,7 +39,14 @@ LABEL_BYTES = 4 << 20
 #: Chance that the next span of a training sequence keeps the language.
 STAY = 0.7
 
-_SAMPLE = "lang string, words array<string>"
+#: A text is foreign if it is so many times further below its language's mean than the lowest hundredth of known spans.
+TOLERANCE = 4.0
+#: N-grams in a span of ordinary words; texts with fewer get more leeway.
+SPAN_NGRAMS = 200
+#: Known spans needed to tell what is unusual in a language.
+LEAST_KNOWN = 30
+
+_SAMPLE = "lang string, known boolean, words array<string>"
 
 
 @dataclass(frozen=True)
@@ -46,6 +55,11 @@ class LanguageModel:
     lexicon: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
+    #: How much more often than by chance each n-gram occurs in each language, as a logarithm.
+    usual: np.ndarray
+    #: Mean of that over known spans of each language, and the least for a text of a span's length.
+    mean: np.ndarray
+    least: np.ndarray
 
 
 def _clean(words: pa.Array) -> pa.Array:
@@ -80,12 +94,32 @@ def _features(words: pa.Array, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.concatenate(out).astype(np.int64), np.concatenate(owners)
 
 
-def _emissions(words: pa.Array, model: LanguageModel) -> np.ndarray:
-    """Label scores of each word."""
-    features, owner = _features(words, model.lexicon)
-    return np.stack(
-        [np.bincount(owner, model.weights[features, k], len(words)) for k in range(len(model.languages))], 1
-    ).astype(np.float32)
+def _sums(features: np.ndarray, owner: np.ndarray, table: np.ndarray, n: int) -> np.ndarray:
+    """Sum of the features' rows of ``table`` for each of ``n`` words."""
+    return np.stack([np.bincount(owner, table[features, k], n) for k in range(table.shape[1])], 1).astype(np.float32)
+
+
+def _usual_ngrams(
+    features: np.ndarray, owner: np.ndarray, index: np.ndarray, truth: np.ndarray, known: np.ndarray, n: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The model's ``usual``, ``mean`` and ``least``; spans marked ``known`` are measured and not counted."""
+    size = int(index.max()) + 1
+    ngram = features < NGRAMS
+    features, owner = features[ngram], owner[ngram]
+    usual = np.empty((NGRAMS, n), np.float32)
+    for k in range(n):
+        seen = np.bincount(index[(truth == k) & ~np.repeat(known, SPAN)], minlength=size)
+        count = np.bincount(features, seen[owner], NGRAMS) + 0.5
+        usual[:, k] = np.log(count / count.sum() * NGRAMS)
+    total, parts = _sums(features, owner, usual, size), np.bincount(owner, minlength=size)
+    span = total[index, truth].reshape(-1, SPAN).sum(1) / parts[index].reshape(-1, SPAN).sum(1)
+    mean, least = np.zeros(n), np.full(n, -np.inf)
+    for k in range(n):
+        measured = span[known & (truth[::SPAN] == k)]
+        if len(measured) >= LEAST_KNOWN:
+            mean[k] = measured.mean()
+            least[k] = max(0.0, mean[k] - TOLERANCE * (mean[k] - np.quantile(measured, 0.01)))
+    return usual, mean, least
 
 
 def _forward_backward(scores: np.ndarray, starts: np.ndarray, transitions: np.ndarray) -> np.ndarray:
@@ -135,6 +169,7 @@ def _sample_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(
             {
                 "lang": part.column("lang").take(pa.array(doc)),
+                "known": part.column("known").take(pa.array(doc)),
                 "words": pa.ListArray.from_arrays(pa.array(np.arange(len(doc) + 1) * SPAN, pa.int32()), taken),
             }
         )
@@ -156,7 +191,7 @@ def train_language_model(docs: DataFrame, sample: int = 4000, rounds: int = 240,
     quota = max(LEAST_DRAWN, sample // len(held))
     below = F.create_map(*(F.lit(x) for lang, n in held.items() for x in (lang, int(min(1.0, quota / n) * (1 << 30)))))
     drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < below[F.col("lang")])
-    spans = drawn.select("text", "lang").mapInArrow(_sample_rows, _SAMPLE).toPandas()
+    spans = drawn.select("text", "lang", is_held_out(F.col("doc_id"), 5, 1).alias("known")).mapInArrow(_sample_rows, _SAMPLE).toPandas()
     if spans.empty:
         return None
     spans = spans.assign(key=[" ".join(x) for x in spans["words"]]).sort_values(["lang", "key"], kind="stable")
@@ -201,7 +236,8 @@ def train_language_model(docs: DataFrame, sample: int = 4000, rounds: int = 240,
         weights -= 0.2 * slope / np.sqrt(weight_sum)
         transition_sum += (pairs / batch) ** 2
         transitions -= 0.2 * pairs / batch / np.sqrt(transition_sum)
-    return LanguageModel(languages, lexicon, weights.astype(np.float32), transitions.astype(np.float32))
+    usual = _usual_ngrams(features, owner, index, truth, spans["known"].to_numpy(bool), n)
+    return LanguageModel(languages, lexicon, weights.astype(np.float32), transitions.astype(np.float32), *usual)
 
 
 def _gradient(scores: np.ndarray, goal: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -229,8 +265,8 @@ def _has_letters(text: pa.Array) -> np.ndarray:
     return pc.fill_null(pc.match_substring_regex(text, r"\p{L}"), False).to_numpy(zero_copy_only=False)
 
 
-def judge_texts(text: pa.Array, model: LanguageModel | None) -> tuple[np.ndarray, np.ndarray]:
-    """Language and score of each text of an array."""
+def judge_texts(text: pa.Array, model: LanguageModel | None, foreign: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of each text of an array; without ``foreign``, text in no learned language is ``und``."""
     found = _has_letters(text)
     if model is None or not found.any():
         return np.full(len(text), "und", object), np.zeros(len(text))
@@ -238,13 +274,24 @@ def judge_texts(text: pa.Array, model: LanguageModel | None) -> tuple[np.ndarray
     coded = words.dictionary_encode()
     clean = _clean(coded.dictionary)
     heard = pc.greater(pc.binary_length(clean), 0).to_numpy(zero_copy_only=False)
-    scores = _emissions(clean, model)
+    features, holder = _features(clean, model.lexicon)
+    scores = _sums(features, holder, model.weights, len(clean))
     index = coded.indices.to_numpy()
     chance = _forward_backward(scores[index], starts, model.transitions)
     chance *= heard[index][:, None]
     owner = np.repeat(np.arange(len(text)), np.diff(starts))
     total = np.stack([np.bincount(owner, chance[:, k], len(text)) for k in range(chance.shape[1])], 1)
     names = np.array([*model.languages, "und"], object)
+    if not foreign:
+        ngram = features < NGRAMS
+        features, holder = features[ngram], holder[ngram]
+        likely = total.argmax(1)
+        usual = _sums(features, holder, model.usual, len(clean))[index, likely[owner]] * heard[index]
+        parts = np.bincount(holder, minlength=len(clean))[index] * heard[index]
+        size = np.maximum(np.bincount(owner, parts, len(text)), 1)
+        usual = np.bincount(owner, usual, len(text)) / size
+        mean = model.mean[likely]
+        found = found & (usual >= mean - (mean - model.least[likely]) * np.sqrt(np.maximum(SPAN_NGRAMS / size, 1)))
     score = np.clip(total.max(1) / np.maximum(total.sum(1), 1e-9), 0, 1)
     return names[np.where(found, total.argmax(1), len(names) - 1)], np.where(found, score, 0.0)
 
@@ -270,7 +317,7 @@ def label_languages(docs: DataFrame, model: LanguageModel | None, doc_id: str =
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel | None, least_score: float = 0.0, text: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns kept, whose text has a language with at least ``least_score``.
+    """The rows of ``docs``, all columns kept, whose text is in a learned language with at least ``least_score``.
 
     Without a model no language can be ruled out, so every text with letters stays.
     """
@@ -280,7 +327,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel | None, least_score:
             if model is None:
                 yield part.filter(pa.array(_has_letters(part.column(text))))
                 continue
-            names, score = judge_texts(part.column(text), model)
+            names, score = judge_texts(part.column(text), model, foreign=False)
             yield part.filter(pa.array((names != "und") & (score >= least_score)))
 
     return docs.mapInArrow(rows, docs.schema)
