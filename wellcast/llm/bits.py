@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,31 +35,36 @@ def _set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"at": at, "bits": words[at]})
 
 
+def id_table(ids: DataFrame) -> np.ndarray:
+    """A bit table of the one long column of ``ids``; its size is fixed, so very many ids make it less selective."""
+    found = ids.mapInArrow(_set_bits, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
+    table = np.zeros(ID_BITS // 64, np.int64)
+    table[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return table
+
+
+def in_table(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether each of the 64-bit ids may be in the table; False is certain."""
+    at = _spot(ids)
+    return (table.view(np.uint8)[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
+
+
 def split_by_ids(rows: DataFrame, ids: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """Rows whose long ``column`` may be among ``ids``, and rows where it is certainly not.
 
     It spares joins the shuffle of rows that cannot match.  The bit table behind
     it has a fixed size, so with very many ids more rows count as possible
-    matches; the join that follows decides.  Null ids never match.
+    matches; the join that follows decides.  Null ids never match.  Python sees
+    the ids alone, never the rows.
     """
-    known = ids.select(F.col(column).cast("long").alias("id")).where("id IS NOT NULL")
-    found = known.mapInArrow(_set_bits, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
-    words = np.zeros(ID_BITS // 64, np.int64)
-    words[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-
-    def side(wanted: bool):
-        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = words.view(np.uint8)
-            for batch in batches:
-                key = batch.column(column)
-                at = _spot(key.fill_null(0).cast(pa.int64()).to_numpy())
-                maybe = (table[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
-                maybe &= key.is_valid().to_numpy(zero_copy_only=False)
-                yield batch.filter(pa.array(maybe == wanted))
-
-        return rows.mapInArrow(pick, rows.schema)
-
-    return side(True), side(False)
+    table = id_table(ids.select(F.col(column).cast("long").alias("id")).where("id IS NOT NULL"))
+
+    @F.pandas_udf("boolean")
+    def known(key: pd.Series) -> pd.Series:
+        return pd.Series(in_table(table, key.to_numpy(np.int64)))
+
+    maybe = known(F.coalesce(F.col(f"`{column}`").cast("long"), F.lit(0))) & F.col(f"`{column}`").isNotNull()
+    return rows.where(maybe), rows.where(~maybe)
 
 
 def without(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:

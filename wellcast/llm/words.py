@@ -22,7 +22,7 @@ SLICE_BYTES = 2 << 20
 #: Bytes of text whose hashes one bucket holds on average.
 BUCKET_BYTES = 16 << 20
 
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -74,7 +74,7 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     total = np.zeros(n, np.uint64)
     for j in range(size):
-        total *= _STEP
+        total *= STEP
         total += hashes[j : j + n]
     return mix(total, size)
 
