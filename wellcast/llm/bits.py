@@ -37,9 +37,9 @@ def _set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def id_table(ids: DataFrame) -> np.ndarray:
     """A bit table of the one long column of ``ids``; its size is fixed, so very many ids make it less selective."""
-    found = ids.mapInArrow(_set_bits, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
+    found = ids.mapInArrow(_set_bits, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
     table = np.zeros(ID_BITS // 64, np.int64)
-    table[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    table[found["at"].to_numpy()] = found["bits"].to_numpy()
     return table
 
 

@@ -15,6 +15,7 @@ the other.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 from collections.abc import Iterator
@@ -34,8 +35,8 @@ from wellcast.session import materialized
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Id pairs whose counts every task holds (about 2 MB); any other pair is rarer than one link in so many.
 FREQUENT_PAIRS = 1 << 16
-#: Tokens of one vocabulary looked at together inside a task.
-TOKEN_STEP = 1 << 19
+#: Bytes of text tokenized, and tokens of one vocabulary looked at, together inside a task.
+TEXT_STEP, TOKEN_STEP = 1 << 20, 1 << 18
 
 
 def _shown_bytes() -> dict[str, int]:
@@ -78,29 +79,62 @@ def piece_tokenizer(model: bytes) -> tuple[sentencepiece.SentencePieceProcessor,
             tokens.append(bytes([int(piece[3:-1], 16)]))
         else:
             tokens.append(b"" if pieces.is_control(i) else piece.replace("▁", " ").encode())
+    if any(b" " in token.lstrip(b" ") for token in tokens) or pieces.normalize("a  \ufb01 ") != "▁a▁▁\ufb01▁":
+        raise ValueError("the pieces must not cross words, and the tokenizer must not change texts")
     return pieces, tokens
 
 
-def _lists(parts: list[np.ndarray]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, parts)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts), pa.int32()))
+def _piece_ids(pieces: sentencepiece.SentencePieceProcessor, data: bytes, starts: np.ndarray) -> pa.ListArray:
+    """The piece ids of every text, each of which begins with a space in ``data``.
+
+    No piece goes on after a word's end, so each distinct word with the spaces before it is encoded once.
+    """
+    blank = np.frombuffer(data, np.uint8) == 0x20
+    edge = blank & ~np.append(False, blank[:-1])
+    edge[starts[:-1]] = True
+    bounds = np.append(np.flatnonzero(edge), len(data)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.string(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    coded = words.dictionary_encode()
+    # The tokenizer adds the first space by itself, except to an empty text.
+    found = pieces.encode([word[1:] for word in coded.dictionary.to_pylist()], num_threads=1)
+    found = [ids or [pieces.piece_to_id("▁")] for ids in found]
+    size = np.fromiter(map(len, found), np.int32, len(found))
+    ids = np.fromiter(itertools.chain.from_iterable(found), np.int32, int(size.sum()))
+    known = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()), pa.array(ids))
+    ends = np.append(0, np.cumsum(size[coded.indices.to_numpy()]))
+    return pa.ListArray.from_arrays(
+        pa.array(ends[np.searchsorted(bounds, starts)], pa.int32()), known.take(coded.indices).flatten()
+    )
+
+
+def _exact(ids: pa.ListArray, tokens: pa.Array, data: bytes, starts: np.ndarray) -> np.ndarray:
+    """Whether the tokens of each text give back its bytes."""
+    spelled = tokens.take(ids.flatten())
+    at = np.frombuffer(spelled.buffers()[1], np.int32)[ids.offsets.to_numpy()].tolist()
+    joined, starts = (spelled.buffers()[2] or pa.py_buffer(b"")).to_pybytes(), starts.tolist()
+    return np.array([joined[x:y] == data[lo:hi] for x, y, lo, hi in zip(at, at[1:], starts, starts[1:])], bool)
 
 
 def _token_rows(spec: bytes, model: bytes):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (encoding, bytes_a), (pieces, bytes_b) = byte_tokenizer(spec), piece_tokenizer(model)
-        none = np.empty(0, np.int32)
-        for part in w.slices(batches):
-            texts = part.column("text").fill_null("").to_pylist()
-            ids_a, ids_b = [], []
-            for text, other in zip(texts, pieces.encode(texts, num_threads=1)):
-                whole = (" " + text).encode()
-                own = encoding.encode_to_numpy(" " + text).astype(np.int32) if text else none
-                same = text and b"".join([bytes_a[i] for i in own]) == whole == b"".join([bytes_b[i] for i in other])
-                ids_a.append(own if same else none)
-                ids_b.append(np.array(other, np.int32) if same else none)
+        bytes_a, bytes_b = pa.array(bytes_a, pa.binary()), pa.array(bytes_b, pa.binary())
+        for part in w.slices(batches, size=TEXT_STEP):
+            texts = [" " + text for text in part.column("text").fill_null("").to_pylist()]
+            encoded = [text.encode() for text in texts]
+            data, starts = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+            own = [encoding.encode_to_numpy(text) for text in texts]
+            edges = pa.array(np.cumsum([0, *map(len, own)]), pa.int32())
+            ids_a = pa.ListArray.from_arrays(edges, pa.array(np.concatenate(own).astype(np.int32)))
+            ids_b = _piece_ids(pieces, data, starts)
+            same = _exact(ids_a, bytes_a, data, starts) & _exact(ids_b, bytes_b, data, starts) & (np.diff(starts) > 1)
+            none = pa.scalar([], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_pydict(
-                {"doc_id": part.column("doc_id"), "ids_a": _lists(ids_a), "ids_b": _lists(ids_b)}
+                {
+                    "doc_id": part.column("doc_id"),
+                    "ids_a": ids_a if same.all() else pc.if_else(pa.array(same), ids_a, none),
+                    "ids_b": ids_b if same.all() else pc.if_else(pa.array(same), ids_b, none),
+                }
             )
 
     return rows
@@ -113,7 +147,8 @@ def tokenize_twice(
 
     ``byte_file`` is the JSON file of a byte-level BPE, ``piece_file`` the
     model file of a sentence-piece tokenizer.  The driver reads both and sends
-    them to the tasks, so other machines need no copy.  The first reads each
+    them to the tasks, so other machines need no copy.  No piece of the second
+    may go on after the end of a word.  The first reads each
     text with a space in front, which the second adds by itself.  Texts that
     are null or empty, or that a tokenizer does not give back byte for byte,
     have no tokens.  ``row`` numbers the rows, as ids may be null or repeated.
