@@ -44,7 +44,7 @@ def made_up_rows():
     return rows
 
 
-@pytest.mark.parametrize("longest, share", [(3, 0.125), (2, 0.125), (5, 0.02), (4, 1.0)])
+@pytest.mark.parametrize("longest, share", [(3, 0.25), (2, 0.25), (5, 0.02), (4, 1.0)])
 def test_matches_brute_force(spark, monkeypatch, longest, share):
     """A tiny sample leaves frequent phrases outside the proposals, so further passes must find them."""
     monkeypatch.setattr(phrases, "SAMPLE", share)

@@ -1,16 +1,15 @@
 """Collocations: phrases whose words occur together more often than apart.
 
-Phrases are mined in the manner of Toivonen.  A sample of the documents
-proposes phrases that may be frequent.  One full pass then counts exactly
-
-* every word, every proposed phrase, and
-* the negative border: phrases that were not proposed although all their
-  shorter parts were.
-
-If a border phrase turns out to be frequent, longer phrases may have been
-missed; further passes count just those, until no frequent phrase lies outside
-what was proposed.  The result is exact whatever the sample holds; a good
+Words and phrases are mined in the manner of Toivonen.  A sample of the
+documents proposes what may be frequent.  A full pass then counts the negative
+border: whatever was not proposed although all its shorter parts were.  What
+turns out to be frequent there is added and opens a new border, which further
+passes count until no border phrase is frequent.  A last pass counts all that
+was proposed or added.  The result is exact whatever the sample holds; a good
 sample only saves counting and passes.
+
+Borders are long lists of rare phrases, so they travel as packed 64-bit keys
+with their counts; only phrases that may be frequent are ever spelled out.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from wellcast.llm.bits import id_table, in_table
 from wellcast.session import materialized
 
 #: Share of the documents that proposes phrases.
-SAMPLE = 0.125
+SAMPLE = 0.25
 #: Bytes of text whose phrases are counted together before they leave a task.
 COUNT_BYTES = 4 << 20
 #: Parts in which each language's phrases are ranked before the last ranking.
@@ -40,7 +39,7 @@ _KIND = np.zeros(256, np.uint8)
 _KIND[[0x20, 0x09]] = 1
 _KIND[[*b".,;:!?", *range(0x0A, 0x0E)]] = 2
 
-_COUNTS = "lang string, size int, phrase string, key long, n long"
+_COUNTS = "lang string, size int, phrase string, n long"
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -63,105 +62,125 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return mixed.take(pa.array(np.arange(0, len(bounds), 2))), np.searchsorted(offsets, begins, side="right") - 1, piece
 
 
-def _phrase_rows(longest: int, table: np.ndarray | None, earlier: np.ndarray | None, sampling: bool = False):
-    """Map texts to the number of times each phrase of a slice occurs in it.
+def _levels(part: pa.RecordBatch, longest: int, table: np.ndarray | None, earlier: np.ndarray | None):
+    """The distinct words of a slice of texts, then its distinct phrases of two words, and so on.
 
-    A phrase of three or more words counts only if ``table`` may hold both its
-    parts that are one word shorter.  Given an ``earlier`` table, only phrases
-    that it did not let pass are counted.
+    A phrase is open if the table may hold both its parts that are one word
+    shorter; without a table, every phrase is.  Yields for each size the first
+    place of each open phrase, its key, its count, whether the table may hold
+    it, and whether it is open now but was not under the ``earlier`` table; and
+    a function that spells phrases with their languages.
     """
+    words, doc, piece = _words(part.column("text"))
+    if not len(words):
+        return
+    coded, langs = words.dictionary_encode(), part.column("lang").dictionary_encode()
+    spelled = coded.dictionary
+    unit, word = np.unique(
+        langs.indices.to_numpy()[doc].astype(np.int64) * len(spelled) + coded.indices.to_numpy(), return_inverse=True
+    )
+    lang_of, spelling = unit // len(spelled), unit % len(spelled)
+    name = lambda values: pd.util.hash_array(values.to_numpy(zero_copy_only=False), categorize=False)
+    hashes = w.mix(name(spelled)[spelling] ^ name(langs.dictionary)[lang_of])
+
+    def spell(at: np.ndarray, size: int) -> tuple[pa.Array, pa.Array]:
+        texts = [spelled.take(pa.array(spelling[word[at + k]])) for k in range(size)]
+        return langs.dictionary.take(pa.array(lang_of[word[at]])), pc.binary_join_element_wise(*texts, " ")
+
+    phrase, rolling = np.zeros(len(word), np.int64), np.zeros(len(word), np.uint64)
+    passes = passed = np.ones(len(word) + 1, bool)
+    for size in range(1, min(longest, len(word)) + 1):
+        last = len(word) - size + 1
+        both = lambda x: x[:last] & x[1 : last + 1]
+        was_open = both(passed)
+        at = np.flatnonzero(both(passes) & (piece[:last] == piece[size - 1 :]))
+        rolling = rolling[:last] * w.STEP + hashes[word[size - 1 :]]
+        _, first, inverse, n = np.unique(
+            phrase[at] * len(unit) + word[at + size - 1], return_index=True, return_inverse=True, return_counts=True
+        )
+        first = at[first]
+        keys = w.mix(rolling[first], size)
+        held = np.zeros(len(first), bool) if table is None else in_table(table, keys)
+        yield size, first, keys, n, held, ~was_open[first] if earlier is not None else ~held, spell
+        phrase = np.zeros(last, np.int64)
+        phrase[at] = inverse
+        passes, before = np.zeros(last, bool), np.zeros(last, bool)
+        passes[at] = True if table is None else held[inverse]
+        if earlier is not None:
+            before[at] = in_table(earlier, keys)[inverse] & was_open[at]
+        passed = before
+
+
+def _border_rows(longest: int, buckets: int, table: np.ndarray | None = None, earlier: np.ndarray | None = None):
+    """Map texts to the keys and counts of open phrases that the table does not hold."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in w.slices(batches, size=COUNT_BYTES):
-            words, doc, piece = _words(part.column("text"))
-            if not len(words):
-                continue
-            coded = words.dictionary_encode()
-            spelled = coded.dictionary
-            langs = part.column("lang").dictionary_encode()
-            lang = langs.indices.to_numpy()[doc].astype(np.int64)
-            unit, word = np.unique(lang * len(spelled) + coded.indices.to_numpy(), return_inverse=True)
-            lang_of, spelling = unit // len(spelled), unit % len(spelled)
-            seed = pd.util.hash_array(langs.dictionary.to_numpy(zero_copy_only=False), categorize=False)
-            hashes = w.mix(pd.util.hash_array(spelled.to_numpy(zero_copy_only=False), categorize=False)[spelling] ^ seed[lang_of])
-            if not sampling and earlier is None:
-                n = np.bincount(word)
-                yield _counts(langs.dictionary, lang_of, 1, [spelled.take(pa.array(spelling))], hashes, n)
-                total = np.bincount(lang_of, weights=n).astype(np.int64)
-                none = pa.array([""] * len(total), pa.string())
-                yield _counts(langs.dictionary, np.arange(len(total)), 0, [none], np.zeros(len(total), np.uint64), total)
-            phrase, rolling = word, hashes[word]
-            open_now, open_before = np.ones(len(word), bool), np.ones(len(word), bool)
-            for size in range(2, longest + (not sampling)):
-                last = len(word) - size + 1
-                if last <= 0:
-                    break
-                whole = piece[:last] == piece[size - 1 :]
-                rolling = rolling[:last] * w.STEP + hashes[word[size - 1 :]]
-                use = whole & open_now[:last] & open_now[1 : last + 1]
-                fresh = use if earlier is None or size == 2 else use & ~(open_before[:last] & open_before[1 : last + 1])
-                at = np.flatnonzero(use)
-                kinds, first, inverse, n = np.unique(
-                    phrase[at] * len(unit) + word[at + size - 1], return_index=True, return_inverse=True, return_counts=True
-                )
-                first = at[first]
-                keys = w.mix(rolling[first], size)
-                phrase = np.zeros(last, np.int64)
-                phrase[at] = inverse
-                show = fresh[first] & (earlier is None or size > 2)
-                if show.any():
-                    texts = [spelled.take(pa.array(spelling[word[first[show] + k]])) for k in range(size)]
-                    yield _counts(langs.dictionary, lang_of[word[first[show]]], size, texts, keys[show], n[show])
-                if size == longest or not len(at):
-                    break
-                passes = np.zeros(last, bool)
-                passes[at] = True if table is None else in_table(table, keys)[inverse]
-                before = np.zeros(last, bool)
-                if earlier is not None:
-                    before[at] = in_table(earlier, keys)[inverse] & open_before[at] & open_before[at + 1]
-                open_now, open_before = passes, before
+            for _, _, keys, n, held, fresh, _ in _levels(part, longest, table, earlier):
+                keys, n = keys[~held & fresh], n[~held & fresh]
+                if len(keys):
+                    bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+                    yield w.bucket_rows(bucket, {"keys": keys, "n": n.astype(np.uint32)})
 
     return rows
 
 
-def _counts(langs: pa.Array, lang: np.ndarray, size: int, words: list[pa.Array], keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict(
-        {
-            "lang": langs.take(pa.array(lang)),
-            "size": pa.array(np.full(len(n), size, np.int32)),
-            "phrase": pc.binary_join_element_wise(*words, " ") if len(words) > 1 else words[0],
-            "key": keys.view(np.int64),
-            "n": n.astype(np.int64),
-        }
-    )
+def _frequent_keys(least: int):
+    def rows(table: pa.Table) -> pa.Table:
+        keys, n = w.unpack(table["keys"], np.uint64), w.unpack(table["n"], np.uint32)
+        order = np.argsort(keys)
+        first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        often = np.add.reduceat(n[order].astype(np.int64), first) >= least
+        return pa.table({"key": keys[order[first[often]]].view(np.int64)})
+
+    return rows
 
 
-def _count(docs: DataFrame, rows) -> DataFrame:
-    return docs.mapInArrow(rows, _COUNTS).groupBy("lang", "size", "phrase", "key").agg(F.sum("n").alias("n"))
+def _held_rows(longest: int, table: np.ndarray):
+    """Map texts to the words and phrases that the table holds, with their counts, and to each language's number of words."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in w.slices(batches, size=COUNT_BYTES):
+            for size, first, _, n, held, _, spell in _levels(part, longest, table, None):
+                lang, phrase = spell(first[held], size)
+                yield _counts(lang, size, phrase, n[held])
+                if size == 1:
+                    lang, _ = spell(first, size)
+                    yield _counts(lang, 0, pa.array([""] * len(n), pa.string()), n)
+
+    return rows
+
+
+def _counts(lang: pa.Array, size: int, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+    if size == 0:
+        total = pa.table({"lang": lang, "n": n}).group_by("lang").aggregate([("n", "sum")])
+        lang, n = total["lang"].combine_chunks(), total["n_sum"].to_numpy()
+        phrase = phrase.slice(0, len(n))
+    return pa.RecordBatch.from_pydict(
+        {"lang": lang, "size": pa.array(np.full(len(n), size, np.int32)), "phrase": phrase, "n": n.astype(np.int64)}
+    )
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """Exact counts of all words and phrases of up to ``longest`` words that occur ``least`` times in a language.
 
     ``docs`` has the columns ``text`` and ``lang``.  Returns ``lang``, ``size``
-    (words), ``phrase``, ``key`` and ``n``; size 0 holds each language's number of words.
+    (words), ``phrase`` and ``n``; size 0 holds each language's number of words.
     """
-    inner = f"size BETWEEN 2 AND {longest - 1}"
-    lowered = max(1, int(least * SAMPLE / 2))
-    table = None
-    if longest > 2:
-        sample = docs.sample(SAMPLE, seed=1).mapInArrow(_phrase_rows(longest, None, None, sampling=True), _COUNTS)
-        proposed = sample.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= lowered)
-        table = id_table(proposed.select("key"))
-    found = materialized(_count(docs, _phrase_rows(longest, table, None)).where(f"size = 0 OR n >= {least}"), "phrases")
-    missed = found
-    while longest > 2:
-        wider = table | id_table(missed.where(inner).select("key"))
+    buckets = w.bucket_count(docs)
+
+    def often(docs: DataFrame, rows, least: int) -> np.ndarray:
+        packed = docs.mapInArrow(rows, "bucket int, keys binary, n binary")
+        return id_table(packed.groupBy("bucket").applyInArrow(_frequent_keys(least), "key long"))
+
+    table, earlier = often(docs.sample(SAMPLE, seed=1), _border_rows(longest, buckets), max(2, int(least * SAMPLE))), None
+    while True:
+        wider = table | often(docs, _border_rows(longest, buckets, table, earlier), least)
         if (wider == table).all():
             break
-        missed = materialized(_count(docs, _phrase_rows(longest, wider, table)).where(f"n >= {least}"), "phrases")
-        found, table = found.unionByName(missed), wider
-    return found
+        table, earlier = wider, table
+    counted = docs.mapInArrow(_held_rows(longest, table), _COUNTS).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+    return materialized(counted.where(f"size = 0 OR n >= {least}"), "phrases")
 
 
 def _run(words: Column, begin: int, size) -> Column:
