@@ -322,15 +322,18 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel | None, least_score:
     Without a model no language can be ruled out, so every text with letters stays.
     """
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in w.slices(batches, text, LABEL_BYTES):
+    @F.arrow_udf("boolean")
+    def known(texts: pa.Array) -> pa.Array:
+        keep = [np.empty(0, bool)]
+        for part in w.slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), size=LABEL_BYTES):
             if model is None:
-                yield part.filter(pa.array(_has_letters(part.column(text))))
+                keep.append(_has_letters(part.column("text")))
                 continue
-            names, score = judge_texts(part.column(text), model, foreign=False)
-            yield part.filter(pa.array((names != "und") & (score >= least_score)))
+            names, score = judge_texts(part.column("text"), model, foreign=False)
+            keep.append((names != "und") & (score >= least_score))
+        return pa.array(np.concatenate(keep).astype(bool))
 
-    return docs.mapInArrow(rows, docs.schema)
+    return docs.where(known(F.col(f"`{text}`")))
 
 
 def is_held_out(doc_id: Column, folds: int, fold: int) -> Column:
