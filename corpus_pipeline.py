@@ -26,10 +26,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of every class of near duplicates, and of repeated rows one."""
     linked = materialized(link_documents(docs), "linked")
-    kept = without(docs, linked.where("doc_id <> component_id"), "doc_id")
-    again = linked.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
-    maybe, single = split_by_ids(kept, materialized(again, "repeated-ids"), "doc_id")
-    return single.unionByName(maybe.dropDuplicates(["doc_id", "text"]))
+    spare = linked.groupBy("doc_id").agg(F.min(F.col("doc_id") == F.col("component_id")).alias("leads"), F.count("*").alias("n"))
+    spare = materialized(spare.where("n > 1 OR NOT leads").select(F.col("doc_id").alias("spare_id"), "leads"), "spare-copies")
+    maybe, single = split_by_ids(docs, spare.withColumnRenamed("spare_id", "doc_id"), "doc_id")
+    kept = maybe.join(spare, F.col("doc_id") == F.col("spare_id"), "left").where("coalesce(leads, true)")
+    return single.unionByName(kept.select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
