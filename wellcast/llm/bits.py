@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellcast.llm.words import mix
-
 #: Bits of an id table: 8 MB, however many ids it holds.
 ID_BITS = 1 << 26
 
@@ -21,23 +16,12 @@ def long_table(values: np.ndarray) -> Column:
     return F.split(F.lit(",".join(map(str, values.astype(np.int64)))), ",").cast("array<bigint>")
 
 
-def _spot(ids: np.ndarray) -> np.ndarray:
-    return (mix(ids.view(np.uint64)) % np.uint64(ID_BITS)).astype(np.int64)
-
-
-def _set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = np.zeros(ID_BITS // 8, np.uint8)
-    for batch in batches:
-        at = _spot(batch.column(0).to_numpy())
-        np.bitwise_or.at(table, at >> 3, (128 >> (at & 7)).astype(np.uint8))
-    words = table.view(np.int64)
-    at = np.flatnonzero(words)
-    yield pa.RecordBatch.from_pydict({"at": at, "bits": words[at]})
-
-
 def id_table(ids: DataFrame) -> np.ndarray:
     """A bit table of the one long column of ``ids``; its size is fixed, so very many ids make it less selective."""
-    found = ids.mapInArrow(_set_bits, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+    key = F.col(ids.columns[0])
+    folded = key.bitwiseXOR(F.shiftright(key, 26)).bitwiseXOR(F.shiftright(key, 52)).bitwiseAND(ID_BITS - 1)
+    spots = ids.select(folded.alias("spot")).select(F.shiftright("spot", 6).alias("at"), F.expr("shiftleft(1L, cast(spot & 63 AS int))").alias("bit"))
+    found = spots.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
     table = np.zeros(ID_BITS // 64, np.int64)
     table[found["at"].to_numpy()] = found["bits"].to_numpy()
     return table
@@ -45,8 +29,9 @@ def id_table(ids: DataFrame) -> np.ndarray:
 
 def in_table(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Whether each of the 64-bit ids may be in the table; False is certain."""
-    at = _spot(ids)
-    return (table.view(np.uint8)[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
+    ids = ids.view(np.int64)
+    at = (ids ^ (ids >> 26) ^ (ids >> 52)) & (ID_BITS - 1)
+    return (table[at >> 6] >> (at & 63) & 1).astype(bool)
 
 
 def split_by_ids(rows: DataFrame, ids: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:

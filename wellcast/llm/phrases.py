@@ -30,7 +30,7 @@ from wellcast.session import materialized
 #: Share of the documents that proposes phrases.
 SAMPLE = 0.25
 #: Bytes of text whose phrases are counted together before they leave a task.
-COUNT_BYTES = 4 << 20
+COUNT_BYTES = 2 << 20
 #: Parts in which each language's phrases are ranked before the last ranking.
 RANK_PARTS = 64
 

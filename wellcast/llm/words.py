@@ -8,6 +8,7 @@ arithmetic instead of a loop over words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +34,14 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the machine; workers stay alive between tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(
     batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -45,6 +54,7 @@ def slices(
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for lo, hi in zip(edges, edges[1:]):
             yield batch.slice(lo, hi - lo)
+        give_back_memory()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
