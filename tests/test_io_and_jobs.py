@@ -180,16 +180,23 @@ def test_training_job_end_to_end(spark):
 
 def test_load_keeps_text_and_refuses_what_it_cannot_read(spark):
     folder = tempfile.mkdtemp(dir="/tmp")
-    rows = [_production_row(anio=2024, mes=m, idpozo=i, tef=t) for m, i, t in ((1, " A ", 1.0), (13, "B", 1.0), (2, "a", -1.0))]
+    rows = [_production_row(anio=2024, mes=m, idpozo=i, tef=t) for m, i, t in ((1, " A ", 1.0), (13, "B", 1.0), (2, "a", -1.0), (3, " NA ", 2.0))]
     table = spark.createDataFrame(rows, PRODUCTION_SCHEMA)
     write_result_csv(table, f"{folder}/all")
     counts = load_with_rejects(spark, f"{folder}/all", f"{folder}/table", f"{folder}/rejects").first()
-    assert tuple(counts) == (3, 1, 2)
-    assert read_production(spark, f"{folder}/table").first().idpozo == " A "
+    assert tuple(counts) == (4, 2, 2, 1, 1, 2)
+    assert {r.idpozo for r in read_production(spark, f"{folder}/table").collect()} == {" A ", " NA "}
     assert {(r.idpozo, *r.reglas) for r in spark.read.parquet(f"{folder}/rejects").collect()} == {("B", "mes"), ("a", "tef")}
     write_result_csv(table.limit(1).withColumn("mes", F.lit("12.5")), f"{folder}/cell")
     with pytest.raises(UnreadableCells, match="mes: 1"):
         load_export(spark, f"{folder}/cell", f"{folder}/table")
+    kept = load_with_rejects(spark, f"{folder}/cell", f"{folder}/other", f"{folder}/cells").first()
+    assert tuple(kept) == (1, 0, 1, 0, 0, 0)
+    row = spark.read.parquet(f"{folder}/cells").first()
+    assert (row.mes, row.reglas) == ("12.5", ["celda:mes"])
+    with pytest.raises(RuleViolation, match="mes: 1 rows, tef: 1 rows"):
+        load_with_rejects(spark, f"{folder}/all", f"{folder}/table", f"{folder}/strict", strict=True)
+    assert read_production(spark, f"{folder}/table").count() == 2
     write_result_csv(table.limit(1).select(*reversed(table.columns)), f"{folder}/all/more")
     with pytest.raises(Exception, match="(?i)header"):
         read_export_csv(spark, f"{folder}/all/{{*.csv,more/*.csv}}").collect()

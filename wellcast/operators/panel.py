@@ -64,6 +64,14 @@ def repeated_keys(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     )
 
 
+def check_unique_months(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> None:
+    """Fail, with examples, if an entity has two rows in one month."""
+    examples = repeated_keys(rows, spec).orderBy(spec.id_col, spec.date_col).limit(5).collect()
+    if examples:
+        shown = ", ".join(f"({r[0]!r}, {r[1]})" for r in examples)
+        raise DuplicateKeys(f"an entity repeats a month; examples: {shown}")
+
+
 def consecutive_lags(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Attach the previous calendar month's values of the same entity.
 
@@ -93,11 +101,7 @@ def prepare_panel(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     raw scan.
     """
     rows = complete_rows(df, spec)
-    repeats = repeated_keys(rows, spec)
-    examples = repeats.orderBy(spec.id_col, spec.date_col).limit(5).collect()
-    if examples:
-        shown = ", ".join(f"({r[0]!r}, {r[1]})" for r in examples)
-        raise DuplicateKeys(f"an entity repeats a month; examples: {shown}")
+    check_unique_months(rows, spec)
     lagged = consecutive_lags(rows, spec).where(F.col(spec.target) >= 0)
     panel = materialized(
         lagged.where(F.col(spec.target_lag).isNotNull()).select(*_panel_columns(spec)),

@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.config import DEEP_BOOSTING, DEFAULT_SPEC, GRADIENT_BOOSTING, RANDOM_FOREST
-from wellcast.operators import features, models, panel, splits
-from wellcast.plans import training
+from wellcast.operators import features, forecast, models, panel, scoring, splits
+from wellcast.plans import bundle, training
 from wellcast.plans.panel_jobs import extract
 from wellcast.session import new_run_folder
 from wellcast.sources.fingerprint import fingerprint
+from wellcast.sources.tables import REQUESTS, read_table
 
 SPEC = DEFAULT_SPEC
 _PANELS: dict[tuple, tuple[DataFrame, dict]] = {}
 _FITS: dict[tuple, models.FittedModel] = {}
+_BUNDLES: dict[tuple, str] = {}
 
 
 def _key(spark: SparkSession, folder: str) -> tuple:
@@ -164,9 +166,31 @@ def train_forecast(spark: SparkSession, folder: str) -> DataFrame:
         cutoffs=cutoffs,
         fit=_fit_fn(spark, folder),
     )
+    _BUNDLES[_key(spark, folder)] = result.bundle_path
     return result.metrics
 
 
+def trained_bundle(spark: SparkSession, folder: str) -> bundle.Bundle:
+    """The bundle of the training job, read back from storage; trains first if this application has not yet."""
+    key = _key(spark, folder)
+    if key not in _BUNDLES:
+        train_forecast(spark, folder)
+    return bundle.open_bundle(spark, _BUNDLES[key])
+
+
+def score_requests_trained(spark: SparkSession, folder: str) -> DataFrame:
+    """Every forecast request scored by the reloaded model, with the intervals calibrated for it."""
+    saved = trained_bundle(spark, folder)
+    scored = scoring.score_requests(read_table(spark, folder, REQUESTS), calibration=saved.calibration, model=saved.model)
+    return scored.select("solicitud_id", "idpozo", "valido", "produccion_predicha", "inferior", "superior", "radio")
+
+
+def forecast_next_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's oil of every well still reporting, by the reloaded model."""
+    saved = trained_bundle(spark, folder)
+    return forecast.forecast_next_month(extract(spark, folder), saved.model, saved.calibration, SPEC)
+
+
 def shap_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Mean |SHAP| per encoded feature of the selected model, over 1,000 seeded test rows."""
     from wellcast.operators import explain
