@@ -35,7 +35,7 @@ WORD_CHARS = 256
 #: Documents drawn of every language at least, if it has as many.
 LEAST_DRAWN = 100
 #: Bytes of text labelled at once; every word takes several rows of label scores.
-LABEL_BYTES = 4 << 20
+LABEL_BYTES = 1 << 19
 #: Chance that the next span of a training sequence keeps the language.
 STAY = 0.7
 
