@@ -174,7 +174,8 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
         return id_table(packed.groupBy("bucket").applyInArrow(_frequent_keys(least), "key long"))
 
     table, earlier = often(docs.sample(SAMPLE, seed=1), _border_rows(longest, buckets), max(2, int(least * SAMPLE))), None
-    while True:
+    # Each pass finds phrases at least one word longer than the pass before, so the longest ones close the search.
+    for _ in range(longest):
         wider = table | often(docs, _border_rows(longest, buckets, table, earlier), least)
         if (wider == table).all():
             break
