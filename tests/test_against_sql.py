@@ -2,7 +2,7 @@
 
 import pytest
 
-from wellcast.operators import conformal, drift, evaluation, features, panel, profile, quality, reports, scoring, splits
+from wellcast.operators import conformal, drift, evaluation, features, history, panel, profile, quality, reconcile, reports, scoring, splits
 from wellcast.plans import forecast_jobs
 from wellcast.operators.panel import DuplicateKeys
 from wellcast.plans import holdout_jobs, panel_jobs, report_jobs, scoring_jobs
@@ -75,6 +75,7 @@ CASES = [
     (panel_jobs.positional_lag_panel, panel.POSITIONAL_LAG_PANEL_SQL, False),
     (panel_jobs.lag_availability, panel.LAG_AVAILABILITY_SQL, False),
     (panel_jobs.calendar_month_split, splits.CALENDAR_MONTH_SPLIT_SQL, False),
+    (panel_jobs.reconcile_extract, reconcile.RECONCILE_EXTRACT_SQL, False),
 ]
 
 PANEL_CASES = [
@@ -83,6 +84,8 @@ PANEL_CASES = [
     (panel_jobs.holdout_cutoff, splits.HOLDOUT_CUTOFF_SQL),
     (panel_jobs.split_summary, splits.SPLIT_SUMMARY_SQL),
     (panel_jobs.known_vs_new_wells, splits.KNOWN_VS_NEW_WELLS_SQL),
+    (panel_jobs.history_features, history.HISTORY_FEATURES_SQL),
+    (panel_jobs.production_alerts, history.PRODUCTION_ALERTS_SQL),
     (panel_jobs.numeric_psi, drift.NUMERIC_PSI_SQL),
     (panel_jobs.categorical_tvd, drift.CATEGORICAL_TVD_SQL),
     (panel_jobs.calibrate_intervals, conformal.CALIBRATE_INTERVALS_SQL),

@@ -191,6 +191,12 @@ def forecast_next_month(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_next_month(extract(spark, folder), saved.model, saved.calibration, SPEC)
 
 
+def boosting_early_stopping(spark: SparkSession, folder: str) -> DataFrame:
+    """How many boosting rounds the training months support."""
+    labelled, _ = labelled_panel(spark, folder)
+    return models.boosting_early_stopping(_rows(labelled, "train"), SPEC)
+
+
 def shap_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Mean |SHAP| per encoded feature of the selected model, over 1,000 seeded test rows."""
     from wellcast.operators import explain

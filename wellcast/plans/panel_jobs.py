@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellcast.config import DEFAULT_SPEC
-from wellcast.operators import conformal, drift, evaluation, panel, splits
+from wellcast.operators import conformal, drift, evaluation, history, panel, reconcile, scoring, splits
 from wellcast.sources.fingerprint import fingerprint
-from wellcast.sources.tables import EXTRACT, read_table
+from wellcast.sources.tables import EXTRACT, PRODUCTION, REQUESTS, read_table
 
 SPEC = DEFAULT_SPEC
 
@@ -108,3 +109,25 @@ def dataset_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
 
 def well_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return panel.month_gaps(extract(spark, folder), SPEC)
+
+
+def history_features(spark: SparkSession, folder: str) -> DataFrame:
+    return history.history_features(extract(spark, folder), SPEC)
+
+
+def production_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Wells whose oil stays far from their own past year for three months or more."""
+    return history.production_alerts(history_features(spark, folder), SPEC)
+
+
+def reconcile_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return reconcile.reconcile_extract(extract(spark, folder), read_table(spark, folder, PRODUCTION))
+
+
+def request_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's valid forecast requests against the rows the model was trained on."""
+    requests = scoring.parse_requests(read_table(spark, folder, REQUESTS)).where("valido")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("recibido_en") / 86400).cast("int"))  # in UTC
+    monthly = requests.select(F.trunc(day, "month").alias("mes_recibido"), *SPEC.features)
+    found = drift.drift_by_period(splits.development(labelled(spark, folder)), monthly, "mes_recibido", SPEC)
+    return found.select("mes_recibido", "feature", "metrica", "valor", "registros")
