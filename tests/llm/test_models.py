@@ -96,3 +96,14 @@ def test_quality_tells_texts_of_equal_punctuation_apart(spark):
     model = train_quality_model(docs.select("doc_id", "text"), docs.where("doc_id < 80").select("doc_id", "label"))
     score = {r.doc_id: r.score for r in score_quality(docs, model).collect()}
     assert all((score[k] > 0.8) if k % 2 else (score[k] < 0.2) for k in range(80, 120))
+
+
+def test_texts_without_terms_get_the_share_of_good_labels(spark):
+    texts = [(k, f"a plain sentence about rivers and hills number {k}") for k in range(8)]
+    docs = spark.createDataFrame([*texts, (8, ""), (9, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k < 6)) for k in range(8)], "doc_id long, label int")
+    score = {r.doc_id: r.score for r in score_quality(docs, train_quality_model(docs, labels)).collect()}
+    assert score[8] == score[9] == 0.75
+    taught = labels.union(spark.createDataFrame([(8, 0), (9, 0)], labels.schema))
+    score = {r.doc_id: r.score for r in score_quality(docs, train_quality_model(docs, taught)).collect()}
+    assert score[8] == score[9] == pytest.approx((0 + 0 + 0.6) / 3)

@@ -122,6 +122,11 @@ class QualityModel:
         latent = (terms * self.rarity) @ self.axes
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
+    def without_terms(self) -> float:
+        """Score of a text without terms: the share of good labels among such texts, with all labels as one more."""
+        alike = self.labels[~self.vectors.any(axis=1)]
+        return float((alike.sum() + self.labels.mean()) / (len(alike) + 1))
+
 
 def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     texts, holders = 0, np.zeros(TERMS, np.int64)
@@ -176,10 +181,12 @@ def _vote_rows(model: QualityModel | None, neighbours: int):
             score = np.full(part.num_rows, 0.5)
             if model is not None:
                 k = min(neighbours, len(model.labels))
-                cosine = model.project(describe(part.column("text"))) @ model.vectors.T
+                terms = describe(part.column("text"))
+                cosine = model.project(terms) @ model.vectors.T
                 near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
                 weight = np.maximum(np.take_along_axis(cosine, near, 1), 0).astype(np.float64) + 1e-6
                 score = (weight * model.labels[near]).sum(1) / weight.sum(1)
+                score[~terms.any(axis=1)] = model.without_terms()
             yield pa.RecordBatch.from_pydict(
                 {"doc_id": part.column("doc_id"), "score": pa.array(np.clip(score, 0, 1), pa.float64())}
             )
@@ -193,8 +200,9 @@ def score_quality(
     """Chance from 0 to 1 that each whole text is of good quality.
 
     Returns ``doc_id`` (type kept) and ``score``, one row per input row.  Null
-    and empty texts have no terms and are judged by whichever labelled texts
-    come first among equals; without a model every score is 0.5.
+    and empty texts have no terms, so no neighbour is nearer than another: they
+    get the share of good labels among such texts, or among all if none is
+    labelled.  Without a model every score is 0.5.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
