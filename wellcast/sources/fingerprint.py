@@ -11,6 +11,8 @@ partial sums.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +21,16 @@ from wellcast.functions.columns import row_hash
 WORDS = 4
 
 
-def fingerprint(df: DataFrame) -> DataFrame:
-    """One row: registros and huella (64 lower-case hex characters)."""
+def fingerprint(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row, or one per group of ``by``: registros and huella (64 lower-case hex characters)."""
     cols = list(df.columns)
     words = [row_hash(cols, seed).cast("decimal(20,0)").alias(f"w{seed}") for seed in range(WORDS)]
-    sums = df.select(*words).agg(
+    sums = df.select(*by, *words).groupBy(*by).agg(
         F.count(F.lit(1)).alias("registros"),
         *[F.coalesce(F.sum(f"w{i}"), F.lit(0).cast("decimal(38,0)")).alias(f"s{i}") for i in range(WORDS)],
     )
     return sums.select(
+        *by,
         "registros",
         F.sha2(
             F.concat_ws(
