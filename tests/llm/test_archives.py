@@ -1,6 +1,7 @@
 """The archives are made up for these tests; some are cut off or damaged on purpose."""
 
 import gzip
+import zlib
 
 from wellcast.llm.archives import convert_arc, parse_arc, read_arc, read_warc, sha1_base32
 
@@ -35,6 +36,33 @@ def test_round_trip_of_both_versions(spark, tmp_path):
     assert len({r.record_id for r in read_arc(spark, f"{tmp_path}/arc").collect()}) == 6
 
 
+def test_every_record_is_a_gzip_member(spark, tmp_path):
+    (tmp_path / "arc").mkdir()
+    pages = [("http://a/", "1997", bytes(range(256)) * 70_000), ("http://b/", "1997", b"short"), ("http://b/", "1997", b"short")]
+    (tmp_path / "arc/a.arc").write_bytes(arc(1, pages))
+    convert_arc(spark, f"{tmp_path}/arc", f"{tmp_path}/warc")
+    records = []
+    for file in (tmp_path / "warc").glob("part-*"):
+        rest = file.read_bytes()
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            records.append(member.decompress(rest) + member.flush())
+            assert member.eof
+            rest = member.unused_data
+    records = [r for r in records if r]
+    assert len(records) == 4 and all(r.startswith(b"WARC/1.0\r\n") and r.endswith(b"\r\n\r\n") for r in records)
+    found = {(r.url, r.record_type): r.payload for r in read_warc(spark, f"{tmp_path}/warc").collect()}
+    assert found["http://a/", "response"] == pages[0][2]
+    assert found["http://b/", "response"] == b"short" and found["http://b/", "revisit"] == b""
+
+
+def test_empty_files_give_no_records(spark, tmp_path):
+    (tmp_path / "arc").mkdir()
+    (tmp_path / "arc/a.arc").write_bytes(b"")
+    convert_arc(spark, f"{tmp_path}/arc", f"{tmp_path}/warc")
+    assert read_warc(spark, f"{tmp_path}/warc").count() == 0
+
+
 def test_damaged_files_lose_nothing():
     whole = arc(1, [("http://a/", "19970101000000", b"0123456789")])
     cut = list(parse_arc("x", whole[:-4]))

@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from wellcast.llm.fingerprints import edited_sections, fingerprint, fingerprint_documents, likeness
@@ -23,6 +25,26 @@ def test_short_texts_keep_a_likeness_to_their_edits(spark):
     assert compare(spark, [("one two three four", "one two tXXXXXXXXX")])[0].near > 0.3
 
 
+def test_a_word_put_in_changes_little(spark):
+    # The prose is made up of random words.
+    chance = random.Random(3)
+    words = ["".join(chance.choices("abcdefghilmnoprstu", k=chance.randint(2, 9))) for _ in range(400)]
+    edits = [" ".join(words[:k] + ["inserted"] + words[k:]) for k in range(0, 400, 40)]
+    assert all(r.near > 0.9 for r in compare(spark, [(" ".join(words), e) for e in edits]))
+
+
+def test_a_shared_start_is_no_likeness(spark):
+    start = "copyright notice that opens every text of this one source, 2024 "
+    one, two = start + "river stone " * 3 + "cold morning over hills " * 4, start + "engine " * 5 + "market prices fell again " * 4
+    assert compare(spark, [(one, two)])[0].near < 0.5
+
+
+def test_equal_rows_and_other_columns(spark):
+    rows = spark.createDataFrame([(1, "a b", 7), (1, "a b", 8)], "doc_id long, text string, fingerprint int")
+    found = fingerprint_documents(rows).collect()
+    assert len(found) == 2 and found[0] == found[1]
+
+
 def test_very_long_text_of_lines(spark):
     rows = spark.range(1).select("id", F.repeat(F.lit("line\n\nword "), 200_000).alias("text"))
     found = fingerprint_documents(rows, "id").select("n_chars", F.length("fingerprint").alias("n")).first()

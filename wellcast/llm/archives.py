@@ -163,6 +163,17 @@ def read_warc(spark: SparkSession, path: str, columns: list[str] | None = None)
     return _read(spark, path, parse_warc, RECORDS, columns)
 
 
+def _member(record: bytes) -> bytes:
+    """A record as a gzip member of its own, without its last byte, which is zero.
+
+    A member ends with its length, whose highest byte is zero below 16 MB; after
+    longer ones an empty member follows.  Spark's text sink needs a line
+    separator, and puts the zero back as one.
+    """
+    packed = gzip.compress(record, 6, mtime=0)
+    return (packed if packed.endswith(b"\0") else packed + gzip.compress(b"", mtime=0))[:-1]
+
+
 def _warc_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
@@ -186,16 +197,19 @@ def _warc_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "Content-Length": str(len(block)),
             }
             lines = "".join(f"{k}: {v}{CRLF}" for k, v in head.items() if v)
-            out.append(f"WARC/1.0{CRLF}{lines}{CRLF}".encode() + block)
+            out.append(_member(f"WARC/1.0{CRLF}{lines}{CRLF}".encode() + block + 2 * CRLF.encode()))
         yield pa.RecordBatch.from_pydict({"record": pa.array(out, pa.binary())})
 
 
 def convert_arc(spark: SparkSession, source: str, target: str, revisit_bytes: int = 0) -> None:
-    """Write every record of the ARC files under ``source`` as gzipped WARC files to the new folder ``target``.
+    """Write every record of the ARC files under ``source`` as WARC files to the new folder ``target``.
+
+    Each record is compressed on its own, so readers can start at any of them.
 
     Of web captures with equal payloads of at least ``revisit_bytes`` bytes, the
     earliest (equal dates: the least record id) is a response; the others
-    revisit it and keep only their HTTP header.
+    revisit it and keep only their HTTP header.  Repeated captures stay, as
+    revisits; a folder of empty files gives no records.
     """
     slim = read_arc(spark, source, ["record_id", "kind", "date", "payload_bytes", "payload_digest"])
     first = (
@@ -206,7 +220,4 @@ def convert_arc(spark: SparkSession, source: str, target: str, revisit_bytes: in
         .select("payload_digest", F.lit("response").alias("kind"), F.col("first.record_id").alias("first_id"))
     )
     records = read_arc(spark, source).join(first, ["payload_digest", "kind"], "left").mapInArrow(_warc_rows, "record binary")
-    # Spark's text sink puts the blank lines that end a WARC record after each row.
-    records.select(F.col("record").cast("string").alias("value")).write.option("lineSep", CRLF * 2).option(
-        "compression", "gzip"
-    ).mode("error").text(target)
+    records.select(F.col("record").cast("string").alias("value")).write.option("lineSep", "\0").mode("error").text(target)
