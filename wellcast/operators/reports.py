@@ -259,19 +259,27 @@ def vw_calidad_datos_mensual(prod: DataFrame) -> DataFrame:
 
     ``posibles_duplicados_pozo_mes`` is rows minus distinct (well, year,
     month) keys, a NULL well counting as one key; a NULL year or month makes
-    the key NULL, so every row of such a group counts.
+    the key NULL, so every row of such a group counts.  Rows are first
+    reduced per month and well, which makes each distinct count a plain one.
     """
-    well_key = F.coalesce(F.col("idpozo"), F.lit("<NULL>"))
-    return prod.groupBy("anio", "mes").agg(
-        F.count(F.lit(1)).alias("cantidad_registros"),
-        F.count_distinct("idpozo").alias("cantidad_pozos"),
-        F.count_if(F.col("idpozo").isNull() | (F.trim("idpozo") == "")).alias("idpozo_faltante"),
-        F.count_if(F.col(OIL).isNull()).alias("produccion_faltante"),
-        F.count_if(F.col(OIL) < 0).alias("produccion_negativa"),
-        F.count_if((F.col("tef") < 0) | (F.col("tef") > 31)).alias("tef_fuera_de_rango"),
-        (
-            F.count(F.lit(1)) - F.count_distinct(well_key, F.col("anio"), F.col("mes"))
-        ).alias("posibles_duplicados_pozo_mes"),
+    wells = prod.groupBy("anio", "mes", "idpozo").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col(OIL).isNull()).alias("_missing"),
+        F.count_if(F.col(OIL) < 0).alias("_negative"),
+        F.count_if((F.col("tef") < 0) | (F.col("tef") > 31)).alias("_days"),
+    )
+    blank = F.col("idpozo").isNull() | (F.trim("idpozo") == "")
+    keyed = F.col("anio").isNotNull() & F.col("mes").isNotNull()
+    no_well = F.coalesce("idpozo", F.lit("<NULL>")) == "<NULL>"  # an id spelled so shares the key of missing ones
+    keys = F.count_if(keyed & ~no_well) + F.max((keyed & no_well).cast("int"))
+    return wells.groupBy("anio", "mes").agg(
+        F.sum("_rows").alias("cantidad_registros"),
+        F.count("idpozo").alias("cantidad_pozos"),
+        F.sum(F.when(blank, F.col("_rows")).otherwise(0)).alias("idpozo_faltante"),
+        F.sum("_missing").alias("produccion_faltante"),
+        F.sum("_negative").alias("produccion_negativa"),
+        F.sum("_days").alias("tef_fuera_de_rango"),
+        (F.sum("_rows") - keys).alias("posibles_duplicados_pozo_mes"),
     )
 
 
