@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from wellcast.operators import decline
 from wellcast.operators.decline import decline_curves, fit_decline
 from wellcast.operators.profile import MEASURES
 from wellcast.operators.sketches import merged_quantiles, summarize_months, yearly_quantiles
@@ -110,3 +111,13 @@ def test_curve_starts_at_the_latest_best_month(spark):
     got = decline_curves(records).collect()
     assert [(r.idpozo, str(r.pico), r.meses) for r in got] == [("a", "2020-04-01", 12)]
     assert decline_curves(records.limit(0)).count() == 0
+
+
+def test_a_fit_looks_only_where_a_better_curve_can_be(monkeypatch):
+    t = np.arange(120.0)
+    oil = 700 * np.exp(-0.03 * t + 0.2 * np.random.default_rng(5).normal(size=len(t)))
+    fit_decline(t, oil)
+    looked, fall = [], decline._log_fall
+    monkeypatch.setattr(decline, "_log_fall", lambda t, di, b: looked.append(np.broadcast(t, di, b).size) or fall(t, di, b))
+    fit_decline(t, oil)
+    assert sum(looked) < 21 * 74 * len(t) * 3
