@@ -89,3 +89,11 @@ def test_boosting_reports_every_round(spark):
     assert [r.ronda for r in got] == [1, 2, 3, 4, 5, 6]
     assert got[-1].mse_entrenamiento < got[0].mse_entrenamiento
     assert 0 < got[0].registros_control < panel.count() / 5
+
+
+def test_request_bodies_are_parsed_once(spark, small_folder, monkeypatch):
+    seen = []
+    monkeypatch.setattr(drift, "drift_by_period", lambda reference, current, *rest: seen.append(current) or current.withColumns(
+        {c: F.lit(0) for c in ("feature", "metrica", "valor", "registros")}))
+    panel_jobs.request_drift(spark, small_folder)
+    assert seen[0].inputFiles() and not any(panel_jobs.REQUESTS in f for f in seen[0].inputFiles())
