@@ -11,6 +11,7 @@ from wellcast.operators import panel, scoring
 from wellcast.operators.quality import MissingColumns, RuleViolation
 from wellcast.plans import bundle as bundles
 from wellcast.plans import training
+from wellcast.sources import load
 from wellcast.sources.fingerprint import fingerprint
 from wellcast.sources.load import (
     UnreadableCells,
@@ -200,3 +201,12 @@ def test_load_keeps_text_and_refuses_what_it_cannot_read(spark):
     write_result_csv(table.limit(1).select(*reversed(table.columns)), f"{folder}/all/more")
     with pytest.raises(Exception, match="(?i)header"):
         read_export_csv(spark, f"{folder}/all/{{*.csv,more/*.csv}}").collect()
+
+
+def test_a_large_export_is_written_as_many_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(load, "MAX_RECORDS_PER_CSV", 2)
+    rows = [_production_row(anio=2024, mes=1, idpozo=f"P{i}", observaciones="two\nlines") for i in range(7)]
+    write_result_csv(spark.createDataFrame(rows, PRODUCTION_SCHEMA).coalesce(1), f"{tmp_path}/export")
+    back = read_export_csv(spark, f"{tmp_path}/export")
+    assert len(back.inputFiles()) == 4
+    assert sorted(r.idpozo for r in back.where("observaciones = 'two\\nlines'").collect()) == [f"P{i}" for i in range(7)]
