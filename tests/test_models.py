@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from wellcast.config import GRADIENT_BOOSTING, RANDOM_FOREST
 from wellcast.functions.metrics import regression_metrics
+from wellcast.operators.models import partitions
 from wellcast.plans import forecast_jobs
 
 
@@ -51,3 +52,7 @@ def test_bundle_reload_predicts_the_same(spark, small_folder):
 def test_log_target_forest_stays_above_minus_one(spark, small_folder):
     out = forecast_jobs.log_target_forest(spark, small_folder)
     assert out.where(F.col("predicha") <= -1).count() == 0
+
+
+def test_training_partitions_stay_few():
+    assert [partitions(n) for n in (0, 9_000, 27_157, 2_792_460, 100_000_000)] == [1, 1, 3, 24, 400]
