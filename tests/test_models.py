@@ -56,3 +56,10 @@ def test_log_target_forest_stays_above_minus_one(spark, small_folder):
 
 def test_training_partitions_stay_few():
     assert [partitions(n) for n in (0, 9_000, 27_157, 2_792_460, 100_000_000)] == [1, 1, 3, 24, 400]
+
+
+def test_selection_reads_the_extract_for_its_key_at_most_twice(spark, small_folder, monkeypatch):
+    calls, real = [], forecast_jobs.fingerprint
+    monkeypatch.setattr(forecast_jobs, "fingerprint", lambda df: calls.append(1) or real(df))
+    forecast_jobs.select_model(spark, small_folder)
+    assert len(calls) <= 2
